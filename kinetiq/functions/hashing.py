@@ -20,5 +20,9 @@ def unit_hash(salt: str, cols: Sequence[Column | str]) -> Column:
 
     Different salts give independent numbers for the same row.
     """
-    h = F.xxhash64(F.lit(salt), *[F.col(c) if isinstance(c, str) else c for c in cols])
+    if all(isinstance(c, str) for c in cols):
+        args = ", ".join("`" + c.replace("`", "``") + "`" for c in cols)
+        h = F.expr(f"xxhash64('{salt}', {args})")
+    else:
+        h = F.xxhash64(F.lit(salt), *[F.col(c) if isinstance(c, str) else c for c in cols])
     return F.shiftrightunsigned(h, 11).cast("double") / F.lit(_TWO_POW_53)

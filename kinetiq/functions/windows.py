@@ -29,6 +29,11 @@ def _names(names: Sequence[str] | None) -> list[str]:
     return list(feature_names() if names is None else names)
 
 
+def quoted(name: str) -> str:
+    """A column name as a SQL identifier."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def balanced(op: Callable[[Column, Column], Column], exprs: Sequence[Column]) -> Column:
     """Combine many expressions pairwise in a balanced tree (shallow, codegen friendly)."""
     items = list(exprs)
@@ -42,20 +47,45 @@ def balanced(op: Callable[[Column, Column], Column], exprs: Sequence[Column]) ->
     return items[0]
 
 
+def balanced_sql(op: str, terms: Sequence[str]) -> str:
+    """SQL text combining ``terms`` with the binary operator ``op`` in a balanced tree."""
+    items = [f"({t})" for t in terms]
+    if not items:
+        raise ValueError("no terms to combine")
+    while len(items) > 1:
+        nxt = [f"({items[i]} {op} {items[i + 1]})" for i in range(0, len(items) - 1, 2)]
+        if len(items) % 2:
+            nxt.append(items[-1])
+        items = nxt
+    return items[0]
+
+
+# Wide expressions are built as SQL text and parsed once in the JVM: one call
+# instead of thousands of Column round trips from Python.
+
+
+def features_array_sql(names: Sequence[str] | None = None) -> str:
+    return "array(" + ", ".join(f"CAST({quoted(n)} AS DOUBLE)" for n in _names(names)) + ")"
+
+
 def features_array(names: Sequence[str] | None = None) -> Column:
     """The feature columns as one ``array<double>`` in column order; nulls stay in place."""
-    return F.array(*[F.col(n).cast("double") for n in _names(names)])
+    return F.expr(features_array_sql(names))
+
+
+def finite_probe_sql(names: Sequence[str] | None = None) -> str:
+    return balanced_sql("+", [f"{quoted(n)} - {quoted(n)}" for n in _names(names)])
 
 
 def finite_probe(names: Sequence[str] | None = None) -> Column:
     """Sum of ``x - x`` over the features: 0 when all are finite, NaN when one is
     NaN or infinite, null when one is null."""
-    return balanced(lambda a, b: a + b, [F.col(n) - F.col(n) for n in _names(names)])
+    return F.expr(finite_probe_sql(names))
 
 
 def all_finite(names: Sequence[str] | None = None) -> Column:
     """True when every feature is non-null and finite."""
-    return F.coalesce(finite_probe(names) == F.lit(0.0), F.lit(False))
+    return F.expr(f"coalesce({finite_probe_sql(names)} = 0.0D, false)")
 
 
 def key_present(key: str) -> Column:
@@ -65,22 +95,27 @@ def key_present(key: str) -> Column:
 
 def is_valid(key: str, names: Sequence[str] | None = None) -> Column:
     """A window is usable when its key is present and all features are finite."""
-    return F.coalesce(key_present(key) & all_finite(names), F.lit(False))
+    k = quoted(key)
+    return F.expr(f"coalesce({k} IS NOT NULL AND {k} <> '' AND {finite_probe_sql(names)} = 0.0D, false)")
 
 
 def window_status(key: str, names: Sequence[str] | None = None) -> Column:
     """The first status that applies: null_key, empty_key, null_feature,
     nan_feature, infinite_feature, else valid."""
     cols = _names(names)
-    probe = finite_probe(cols)
+    probe = finite_probe_sql(cols)
     # NaN sorts above every number and greatest() skips nulls, so a NaN
     # anywhere makes the greatest value NaN.
-    any_nan = F.isnan(F.greatest(*[F.col(n) for n in cols])) if len(cols) > 1 else F.isnan(F.col(cols[0]))
-    return (
-        F.when(F.col(key).isNull(), F.lit(STATUS_NULL_KEY))
-        .when(F.col(key) == F.lit(""), F.lit(STATUS_EMPTY_KEY))
-        .when(probe.isNull(), F.lit(STATUS_NULL_FEATURE))
-        .when(any_nan, F.lit(STATUS_NAN_FEATURE))
-        .when(F.isnan(probe), F.lit(STATUS_INFINITE_FEATURE))
-        .otherwise(F.lit(STATUS_VALID))
+    if len(cols) > 1:
+        any_nan = "isnan(greatest(" + ", ".join(quoted(n) for n in cols) + "))"
+    else:
+        any_nan = f"isnan({quoted(cols[0])})"
+    k = quoted(key)
+    return F.expr(
+        f"CASE WHEN {k} IS NULL THEN '{STATUS_NULL_KEY}' "
+        f"WHEN {k} = '' THEN '{STATUS_EMPTY_KEY}' "
+        f"WHEN ({probe}) IS NULL THEN '{STATUS_NULL_FEATURE}' "
+        f"WHEN {any_nan} THEN '{STATUS_NAN_FEATURE}' "
+        f"WHEN isnan({probe}) THEN '{STATUS_INFINITE_FEATURE}' "
+        f"ELSE '{STATUS_VALID}' END"
     )

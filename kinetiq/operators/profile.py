@@ -20,7 +20,8 @@ INFINITIES = (float("inf"), float("-inf"))
 def feature_name_at(position: Column, names: Sequence[str] | None = None) -> Column:
     """The name of the 1-based feature ``position``."""
     cols = list(feature_names() if names is None else names)
-    return F.element_at(F.array(*[F.lit(n) for n in cols]), position)
+    names_sql = "array(" + ", ".join("'" + n.replace("'", "\\'") + "'" for n in cols) + ")"
+    return F.element_at(F.expr(names_sql), position)
 
 
 def _long(frame: DataFrame, keep: Sequence[str]) -> DataFrame:

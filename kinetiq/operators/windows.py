@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kinetiq.functions.feature_names import feature_names
-from kinetiq.functions.windows import features_array, is_valid, window_status
+from kinetiq.functions.windows import features_array, is_valid, quoted, window_status
 
 
 def with_validity(windows: DataFrame, key: str, names: Sequence[str] | None = None) -> DataFrame:
@@ -58,4 +58,5 @@ def expand_features(frame: DataFrame, array_col: str = "features", names: Sequen
     """Replace an array of feature values by the named feature columns."""
     cols = list(feature_names() if names is None else names)
     others = [c for c in frame.columns if c != array_col]
-    return frame.select(*others, *[F.col(array_col)[i].alias(n) for i, n in enumerate(cols)])
+    arr = quoted(array_col)
+    return frame.selectExpr(*[quoted(c) for c in others], *[f"{arr}[{i}] AS {quoted(n)}" for i, n in enumerate(cols)])
