@@ -73,19 +73,32 @@ def features_array(names: Sequence[str] | None = None) -> Column:
     return F.expr(features_array_sql(names))
 
 
-def finite_probe_sql(names: Sequence[str] | None = None) -> str:
-    return balanced_sql("+", [f"{quoted(n)} - {quoted(n)}" for n in _names(names)])
+_FINITE_SQL = (
+    "coalesce(forall({a}, x -> x IS NOT NULL) AND array_max({a}) < double('inf') "
+    "AND array_min({a}) > double('-inf'), false)"
+)
 
 
-def finite_probe(names: Sequence[str] | None = None) -> Column:
-    """Sum of ``x - x`` over the features: 0 when all are finite, NaN when one is
-    NaN or infinite, null when one is null."""
-    return F.expr(finite_probe_sql(names))
+def array_all_finite(features: Column | str) -> Column:
+    """True when every element of the feature array is non-null and finite.
+
+    ``array_max`` is NaN when any element is NaN (NaN sorts above every
+    number) and +inf when one is +inf; ``array_min`` is -inf when one is -inf.
+    """
+    arr = features if isinstance(features, str) else None
+    if arr is None:
+        return F.coalesce(
+            F.forall(features, lambda x: x.isNotNull())
+            & (F.array_max(features) < F.lit(float("inf")))
+            & (F.array_min(features) > F.lit(float("-inf"))),
+            F.lit(False),
+        )
+    return F.expr(_FINITE_SQL.format(a=quoted(arr)))
 
 
 def all_finite(names: Sequence[str] | None = None) -> Column:
-    """True when every feature is non-null and finite."""
-    return F.expr(f"coalesce({finite_probe_sql(names)} = 0.0D, false)")
+    """True when every named feature column is non-null and finite."""
+    return F.expr(_FINITE_SQL.format(a=features_array_sql(names)))
 
 
 def key_present(key: str) -> Column:
@@ -95,27 +108,24 @@ def key_present(key: str) -> Column:
 
 def is_valid(key: str, names: Sequence[str] | None = None) -> Column:
     """A window is usable when its key is present and all features are finite."""
-    k = quoted(key)
-    return F.expr(f"coalesce({k} IS NOT NULL AND {k} <> '' AND {finite_probe_sql(names)} = 0.0D, false)")
-
-
-def window_status(key: str, names: Sequence[str] | None = None) -> Column:
-    """The first status that applies: null_key, empty_key, null_feature,
-    nan_feature, infinite_feature, else valid."""
-    cols = _names(names)
-    probe = finite_probe_sql(cols)
-    # NaN sorts above every number and greatest() skips nulls, so a NaN
-    # anywhere makes the greatest value NaN.
-    if len(cols) > 1:
-        any_nan = "isnan(greatest(" + ", ".join(quoted(n) for n in cols) + "))"
-    else:
-        any_nan = f"isnan({quoted(cols[0])})"
-    k = quoted(key)
+    return F.coalesce(key_present(key) & all_finite(names), F.lit(False))
+
+
+def is_valid_array(key: str, features: str) -> Column:
+    """Like :func:`is_valid`, for a frame that already holds the feature array column."""
+    return F.coalesce(key_present(key) & array_all_finite(features), F.lit(False))
+
+
+def status_of_array(key: str, features: str) -> Column:
+    """The first status that applies, given the key column and the feature array column:
+    null_key, empty_key, null_feature, nan_feature, infinite_feature, else valid."""
+    k, a = quoted(key), quoted(features)
     return F.expr(
         f"CASE WHEN {k} IS NULL THEN '{STATUS_NULL_KEY}' "
         f"WHEN {k} = '' THEN '{STATUS_EMPTY_KEY}' "
-        f"WHEN ({probe}) IS NULL THEN '{STATUS_NULL_FEATURE}' "
-        f"WHEN {any_nan} THEN '{STATUS_NAN_FEATURE}' "
-        f"WHEN isnan({probe}) THEN '{STATUS_INFINITE_FEATURE}' "
+        f"WHEN NOT forall({a}, x -> x IS NOT NULL) THEN '{STATUS_NULL_FEATURE}' "
+        f"WHEN isnan(array_max({a})) THEN '{STATUS_NAN_FEATURE}' "
+        f"WHEN array_max({a}) = double('inf') OR array_min({a}) = double('-inf') "
+        f"THEN '{STATUS_INFINITE_FEATURE}' "
         f"ELSE '{STATUS_VALID}' END"
     )

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from kinetiq.functions.feature_names import feature_names
 from kinetiq.operators.labels import decoder
+from kinetiq.session import ensure_checkpoint_dir
 
 VECTOR_COL = "features_vector"
 DECODED_COL = "predicted_activity"
@@ -117,17 +118,30 @@ def fit_assembled(classifier, assembled: DataFrame, labels: list[str], names: Se
     return PipelineModel(stages=[assembler(names), model, decoder(labels, "prediction", DECODED_COL)])
 
 
+def training_input(train: DataFrame, names: Sequence[str] | None = None, extra: Sequence[str] = ()) -> DataFrame:
+    """``label``, the feature vector and ``extra`` columns, checkpointed.
+
+    Iterative fits run one distributed job per step; checkpointing to the
+    cluster's checkpoint folder first means every task reads the stored rows
+    instead of carrying (and replaying) the whole validation lineage.
+    """
+    cols = list(feature_names() if names is None else names)
+    ensure_checkpoint_dir(train.sparkSession)
+    assembled = assemble(train.select("label", *extra, *cols), cols).select("label", *extra, VECTOR_COL)
+    return assembled.checkpoint(eager=True)
+
+
 def fit_mlp(train: DataFrame, labels: list[str], names: Sequence[str] | None = None, **settings) -> PipelineModel:
     """Fit the perceptron on wide training rows with ``label``."""
     cols = list(feature_names() if names is None else names)
     clf = mlp_classifier(len(cols), len(labels), **settings)
-    return fit_assembled(clf, assemble(train.select("label", *cols), cols), labels, cols)
+    return fit_assembled(clf, training_input(train, cols), labels, cols)
 
 
 def fit_forest(train: DataFrame, labels: list[str], names: Sequence[str] | None = None, **settings) -> PipelineModel:
     """Fit a random forest on wide training rows with ``label``."""
     cols = list(feature_names() if names is None else names)
-    return fit_assembled(forest_classifier(**settings), assemble(train.select("label", *cols), cols), labels, cols)
+    return fit_assembled(forest_classifier(**settings), training_input(train, cols), labels, cols)
 
 
 def classifier_of(model: PipelineModel):

@@ -13,8 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kinetiq.functions.feature_names import feature_names
 from kinetiq.functions.hashing import unit_hash
+from kinetiq.functions.windows import features_array
 
 HOLDOUT_FRACTION = 0.3
 NUM_FOLDS = 10
@@ -22,8 +22,8 @@ HOLDOUT_SALT = "kinetiq-holdout"
 FOLD_SALT = "kinetiq-fold"
 
 
-def _content(key: str, names: Sequence[str] | None) -> list[str]:
-    return [key, *(feature_names() if names is None else names)]
+def _content(key: str, names: Sequence[str] | None) -> list:
+    return [F.col(key), features_array(names)]
 
 
 def assign_side(

@@ -9,14 +9,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kinetiq.functions.feature_names import feature_names
-from kinetiq.functions.windows import features_array, is_valid, quoted, window_status
+from kinetiq.functions.windows import features_array, is_valid, is_valid_array, quoted, status_of_array
 
 
 def with_validity(windows: DataFrame, key: str, names: Sequence[str] | None = None) -> DataFrame:
     """``key``, ``features`` (array in column order, nulls in place) and ``valid``."""
-    return windows.select(
-        F.col(key), features_array(names).alias("features"), is_valid(key, names).alias("valid")
-    )
+    framed = windows.select(F.col(key), features_array(names).alias("features"))
+    return framed.select(key, "features", is_valid_array(key, "features").alias("valid"))
 
 
 def usable(windows: DataFrame, key: str, names: Sequence[str] | None = None) -> DataFrame:
@@ -34,12 +33,12 @@ class CleanedWindows:
 
 def clean(windows: DataFrame, key: str, names: Sequence[str] | None = None) -> CleanedWindows:
     """Keep rows with a key (not null, not empty) and finite features; report the drops."""
-    valid = is_valid(key, names)
-    kept = windows.where(valid).select(F.col(key), features_array(names).alias("features"))
-    report = windows.agg(
+    flagged = with_validity(windows, key, names)
+    kept = flagged.where("valid").select(key, "features")
+    report = flagged.agg(
         F.count(F.lit(1)).alias("rows"),
-        F.count_if(valid).alias("kept"),
-        F.count_if(~valid).alias("dropped"),
+        F.count_if(F.col("valid")).alias("kept"),
+        F.count_if(~F.col("valid")).alias("dropped"),
     )
     return CleanedWindows(kept, report)
 
@@ -47,7 +46,8 @@ def clean(windows: DataFrame, key: str, names: Sequence[str] | None = None) -> C
 def status_counts(windows: DataFrame, key: str, table_name: str, names: Sequence[str] | None = None) -> DataFrame:
     """Rows per first-failing status (null_key ... valid) of one table."""
     return (
-        windows.select(window_status(key, names).alias("status"))
+        windows.select(F.col(key), features_array(names).alias("_features"))
+        .select(status_of_array(key, "_features").alias("status"))
         .groupBy("status")
         .agg(F.count(F.lit(1)).alias("rows"))
         .select(F.lit(table_name).alias("table_name"), "status", "rows")

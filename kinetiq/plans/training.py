@@ -99,7 +99,7 @@ def run_forest_search(spark: SparkSession, data_dir: str, frame: DataFrame | Non
     if frame is None:
         frame, _ = _split(spark, data_dir)
     folded = split.assign_fold(_train_side(frame), num_folds=num_folds)
-    assembled = M.assemble(folded.select("label", "fold", *feature_names()))
+    assembled = M.training_input(folded, extra=["fold"])
     results = tuning.cross_validate(spark, assembled, grid or tuning.forest_grid(), num_folds, seed=M.FOREST_SEED)
     path = store_path(spark, data_dir, FOREST_SEARCH_SLOT)
     results.coalesce(1).write.mode("overwrite").parquet(path)

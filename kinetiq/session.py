@@ -25,7 +25,10 @@ def shared_dir(spark: SparkSession) -> str:
         except Exception:
             path = None
     if path:
-        return path.rstrip("/")
+        path = path.rstrip("/")
+        if spark.sparkContext.getCheckpointDir() is None:
+            spark.sparkContext.setCheckpointDir(f"{path}/rdd")
+        return path
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at storage that all executors share"
@@ -46,3 +49,8 @@ def fresh_dir(spark: SparkSession, purpose: str) -> str:
 def stable_dir(spark: SparkSession, purpose: str, key: str) -> str:
     """A path under the shared folder that is the same for the same key."""
     return f"{shared_dir(spark)}/kinetiq/{purpose}/{key}"
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Make sure ``DataFrame.checkpoint()`` writes under the shared folder."""
+    shared_dir(spark)
