@@ -16,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from kinetiq.session import ensure_checkpoint_dir
+
 DEFAULT_BUCKETS = 256
 
 
@@ -72,7 +74,12 @@ def rank_auc(
     half, which is the binned estimate for very large inputs.
     """
     groups = list(group_cols)
-    pts = _bucketed(_points(df, groups, score_col, positive_col), groups, buckets)
+    ensure_checkpoint_dir(df.sparkSession)
+    # The per-score counts feed three branches (range bounds, range totals,
+    # positions in a range); checkpointing them means the scored table is
+    # scanned and shuffled once.
+    points = _points(df, groups, score_col, positive_col).checkpoint(eager=True)
+    pts = _bucketed(points, groups, buckets)
     per_bucket = pts.groupBy(*groups, "_bucket").agg(
         F.sum("_pos").alias("_bpos"), F.sum("_neg").alias("_bneg")
     )
