@@ -112,8 +112,14 @@ def assemble(frame: DataFrame, names: Sequence[str] | None = None) -> DataFrame:
     return assembler(names).transform(frame)
 
 
+class NoTrainingData(ValueError):
+    """Raised when no usable labelled window is left to train on."""
+
+
 def fit_assembled(classifier, assembled: DataFrame, labels: list[str], names: Sequence[str] | None = None) -> PipelineModel:
     """Fit ``classifier`` on an assembled frame; return assembler + model + label decoder."""
+    if not labels:
+        raise NoTrainingData("no usable labelled windows (key present, 561 finite features) to train on")
     model = classifier.fit(assembled)
     return PipelineModel(stages=[assembler(names), model, decoder(labels, "prediction", DECODED_COL)])
 
@@ -134,6 +140,8 @@ def training_input(train: DataFrame, names: Sequence[str] | None = None, extra:
 def fit_mlp(train: DataFrame, labels: list[str], names: Sequence[str] | None = None, **settings) -> PipelineModel:
     """Fit the perceptron on wide training rows with ``label``."""
     cols = list(feature_names() if names is None else names)
+    if not labels:
+        raise NoTrainingData("no usable labelled windows (key present, 561 finite features) to train on")
     clf = mlp_classifier(len(cols), len(labels), **settings)
     return fit_assembled(clf, training_input(train, cols), labels, cols)
 

@@ -385,3 +385,16 @@ def window_drop_report(spark: SparkSession, data_dir: str) -> DataFrame:
     train = windows.clean(_train(spark, data_dir), TRAIN_KEY).report.select(F.lit(TRAIN_WINDOWS).alias("table_name"), "*")
     score = windows.clean(_score(spark, data_dir), SCORE_KEY).report.select(F.lit(SCORE_WINDOWS).alias("table_name"), "*")
     return train.unionByName(score)
+
+
+WINDOW_DROP_REPORT_SQL = f"""
+SELECT 'train_windows' AS table_name, count(*)::BIGINT AS rows,
+       count(*) FILTER (WHERE {_valid_sql('activity')})::BIGINT AS kept,
+       count(*) FILTER (WHERE NOT {_valid_sql('activity')})::BIGINT AS dropped
+FROM train_windows
+UNION ALL
+SELECT 'score_windows' AS table_name, count(*)::BIGINT AS rows,
+       count(*) FILTER (WHERE {_valid_sql('measure')})::BIGINT AS kept,
+       count(*) FILTER (WHERE NOT {_valid_sql('measure')})::BIGINT AS dropped
+FROM score_windows
+"""

@@ -24,6 +24,7 @@ CASES = [
     ("feature_means_by_class", wr.FEATURE_MEANS_BY_CLASS_SQL),
     ("schema_report", wr.SCHEMA_REPORT_SQL),
     ("schema_conformance", wr.SCHEMA_CONFORMANCE_SQL),
+    ("window_drop_report", wr.WINDOW_DROP_REPORT_SQL),
 ]
 
 
