@@ -53,28 +53,46 @@ def landing_stream(
     return reader.parquet(folder)
 
 
-def _stored(spark: SparkSession, path: str, before_batch: int) -> DataFrame | None:
-    if not path_exists(spark, path):
-        return None
-    stored = spark.read.parquet(path)
-    return stored.where(F.col("batch") < F.lit(before_batch))
-
-
-def _new_lines(spark: SparkSession, batch: DataFrame, batch_id: int, seen_paths: list[str]) -> DataFrame:
-    """This batch's earliest delivery per line, minus lines stored earlier from an earlier-or-equal delivery."""
-    fresh = landing.earliest_delivery(batch)
-    for path in seen_paths:
-        stored = _stored(spark, path, batch_id)
-        if stored is None:
-            continue
-        keys = stored.select("file_name", "line_no", F.col("received_at").alias("_stored_at"))
-        keys = keys.join(fresh.select("file_name").distinct(), "file_name", "left_semi")
-        fresh = fresh.join(
-            keys,
-            (fresh.file_name == keys.file_name) & (fresh.line_no == keys.line_no) & (keys._stored_at <= fresh.received_at),
-            "left_anti",
-        )
-    return fresh
+def capture_day(file_name: F.Column) -> F.Column:
+    """The capture date segment of a delivery path ('unknown' when there is none).
+
+    Re-deliveries keep their path, so every delivery of a line shares this
+    value; the seen-lines table is partitioned by it.
+    """
+    segment = F.try_element_at(F.split(file_name, "/"), F.lit(3))
+    return F.when(segment.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), segment).otherwise(F.lit("unknown"))
+
+
+def _new_lines(spark: SparkSession, batch: DataFrame, batch_id: int, seen_path: str) -> DataFrame:
+    """This batch's earliest delivery per line, minus lines already stored from an
+    earlier-or-equal delivery.
+
+    Stored lines are looked up in the compact seen-lines table, reading only
+    the capture-date partitions this batch touches (partition pruning), so
+    the lookup does not grow with the whole history.
+    """
+    fresh = landing.earliest_delivery(batch).withColumn("capture_day", capture_day(F.col("file_name")))
+    if not path_exists(spark, seen_path):
+        return fresh
+    days = [r[0] for r in fresh.select("capture_day").distinct().collect()]
+    stored = (
+        spark.read.parquet(seen_path)
+        .where((F.col("batch") < F.lit(batch_id)) & F.col("capture_day").isin(days))
+        .select("capture_day", "file_name", "line_no", F.col("received_at").alias("_stored_at"))
+    )
+    return fresh.join(stored, ["capture_day", "file_name", "line_no"], "left").where(
+        F.col("_stored_at").isNull() | (F.col("_stored_at") > F.col("received_at"))
+    ).drop("_stored_at")
+
+
+def _remember(fresh: DataFrame, seen_path: str, batch_id: int) -> None:
+    """Record this batch's lines in the seen-lines table (replacing a replayed batch's record)."""
+    (
+        fresh.select("capture_day", "file_name", "line_no", "received_at")
+        .write.mode("overwrite")
+        .partitionBy("capture_day")
+        .parquet(f"{seen_path}/batch={batch_id}")
+    )
 
 
 def _write_batch(frame: DataFrame, path: str, batch_id: int) -> None:
@@ -93,9 +111,10 @@ def earliest_stored(stored: DataFrame) -> DataFrame:
 def ingest_batch(spark: SparkSession, out_dir: str) -> Callable[[DataFrame, int], None]:
     """The micro-batch function of :func:`ingest_stream`."""
     labelled, unlabelled, quarantine = f"{out_dir}/labelled", f"{out_dir}/unlabelled", f"{out_dir}/quarantine"
+    seen = f"{out_dir}/seen"
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        fresh = _new_lines(spark, batch, batch_id, [labelled, unlabelled, quarantine])
+        fresh = _new_lines(spark, batch, batch_id, seen)
         judged = landing.judge(fresh).persist()
         try:
             for kind, path, key in ((N.LABELLED, labelled, TRAIN_KEY), (N.UNLABELLED, unlabelled, SCORE_KEY)):
@@ -105,6 +124,7 @@ def ingest_batch(spark: SparkSession, out_dir: str) -> Callable[[DataFrame, int]
                 )
                 _write_batch(expand_features(parsed), path, batch_id)
             _write_batch(landing.rejected(judged), quarantine, batch_id)
+            _remember(judged, seen, batch_id)
         finally:
             judged.unpersist()
 
@@ -151,11 +171,12 @@ def ingested_lines(spark: SparkSession, out_dir: str) -> DataFrame:
 def score_batch(spark: SparkSession, model: PipelineModel, out_dir: str) -> Callable[[DataFrame, int], None]:
     """The micro-batch function of :func:`score_stream`; the model is loaded once per run."""
     predictions, quarantine = f"{out_dir}/predictions", f"{out_dir}/quarantine"
+    seen = f"{out_dir}/seen"
     labels = M.labels_of(model)
 
     def run(batch: DataFrame, batch_id: int) -> None:
         mine = batch.where(F.col("file_name").startswith(N.UNLABELLED_PREFIX))
-        fresh = _new_lines(spark, mine, batch_id, [predictions, quarantine])
+        fresh = _new_lines(spark, mine, batch_id, seen)
         judged = landing.judge(fresh).persist()
         try:
             parsed = landing.parsed(judged, SCORE_KEY).join(
@@ -169,6 +190,7 @@ def score_batch(spark: SparkSession, model: PipelineModel, out_dir: str) -> Call
             )
             _write_batch(out, predictions, batch_id)
             _write_batch(landing.rejected(judged), quarantine, batch_id)
+            _remember(judged, seen, batch_id)
         finally:
             judged.unpersist()
 
