@@ -50,8 +50,12 @@ def store_path(spark: SparkSession, data_dir: str, slot: str) -> str:
 
 
 def _split(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str]]:
-    frame, labels = prepared_split(spark, data_dir)
-    return frame.persist(StorageLevel.MEMORY_AND_DISK), labels
+    return prepared_split(spark, data_dir)
+
+
+def _one_row(spark: SparkSession, row: dict, schema: str) -> DataFrame:
+    """A report row computed by the job, as a DataFrame."""
+    return spark.createDataFrame([tuple(row.values())], schema)
 
 
 def _train_side(frame: DataFrame) -> DataFrame:
@@ -145,14 +149,10 @@ def fit_mlp(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the perceptron on the training side; describe the network and its training accuracy."""
     model, frame, _ = train_mlp_model(spark, data_dir)
     d = M.describe_mlp(model)
-    acc = _accuracy(model.transform(_train_side(frame).select("label", *feature_names())))
-    return acc.select(
-        F.lit(d.classes).cast("int").alias("classes"),
-        F.array(*[F.lit(x) for x in d.layers]).cast("array<int>").alias("layers"),
-        F.lit(d.weights).cast("long").alias("weights"),
-        F.lit(d.iterations).cast("int").alias("iterations"),
-        "train_accuracy",
-    )
+    acc = _accuracy(model.transform(_train_side(frame).select("label", *feature_names()))).collect()[0][0]
+    row = {"classes": d.classes, "layers": d.layers, "weights": d.weights, "iterations": d.iterations,
+           "train_accuracy": acc}
+    return _one_row(spark, row, "classes int, layers array<int>, weights bigint, iterations int, train_accuracy double")
 
 
 def score_mlp(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -198,27 +198,35 @@ def train_mlp_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the perceptron from labelled windows, save it with its label mapping, report holdout quality.
 
     Also writes, under a new job folder, the class counts with their indexes,
-    the holdout confusion matrix (rows predictions, columns true labels) and
-    the row counts of the cleaning step.
+    the holdout confusion matrix (rows predictions, columns true labels), the
+    row counts of the cleaning step and the report row itself.
     """
     train = read_table(spark, data_dir, TRAIN_WINDOWS)
     out = fresh_dir(spark, "train-mlp")
     clean(train, TRAIN_KEY).report.write.parquet(f"{out}/cleaning")
-    model, frame, labels = train_mlp_model(spark, data_dir)
-    lab.label_index(frame.select(TRAIN_KEY)).write.parquet(f"{out}/class_counts")
-    scored = model.transform(_holdout_side(frame).select("label", *feature_names())).select("label", "prediction")
-    scored = scored.persist(StorageLevel.MEMORY_AND_DISK)
-    confusion_wide(scored, len(labels)).write.parquet(f"{out}/confusion_matrix")
-    sides = {r.side: r["count"] for r in frame.groupBy("side").count().collect()}
-    n_train, n_holdout = int(sides.get("train", 0)), int(sides.get("holdout", 0))
-    quality = holdout_quality(scored)
-    return quality.select(
-        F.lit(n_train + n_holdout).cast("long").alias("n_valid"),
-        F.lit(n_train).cast("long").alias("n_train"),
-        F.lit(n_holdout).cast("long").alias("n_holdout"),
-        F.lit(len(labels)).cast("int").alias("classes"),
-        "accuracy", "mse", "mae", "rmse", "r2", "explained_variance",
-    )
+    frame, labels = _split(spark, data_dir)
+    frame = frame.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        lab.label_index(frame.select(TRAIN_KEY)).write.parquet(f"{out}/class_counts")
+        model = M.fit_mlp(_train_side(frame), labels)
+        M.save(model, store_path(spark, data_dir, MLP_SLOT), overwrite=True)
+        scored = model.transform(_holdout_side(frame).select("label", *feature_names())).select("label", "prediction")
+        scored = scored.persist(StorageLevel.MEMORY_AND_DISK)
+        confusion_wide(scored, len(labels)).write.parquet(f"{out}/confusion_matrix")
+        sides = {r.side: r["count"] for r in frame.groupBy("side").count().collect()}
+        n_train, n_holdout = int(sides.get("train", 0)), int(sides.get("holdout", 0))
+        report = holdout_quality(scored).select(
+            F.lit(n_train + n_holdout).cast("long").alias("n_valid"),
+            F.lit(n_train).cast("long").alias("n_train"),
+            F.lit(n_holdout).cast("long").alias("n_holdout"),
+            F.lit(len(labels)).cast("int").alias("classes"),
+            "accuracy", "mse", "mae", "rmse", "r2", "explained_variance",
+        )
+        report.write.parquet(f"{out}/report")
+        scored.unpersist()
+    finally:
+        frame.unpersist()
+    return spark.read.parquet(f"{out}/report")
 
 
 def predict_mlp(spark: SparkSession, windows: DataFrame, model: PipelineModel, output_path: str,
@@ -261,18 +269,23 @@ def evaluate_saved_mlp(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = landing.parsed(landing.judge(landing.earliest_delivery(lines)), TRAIN_KEY)
     known = F.col(TRAIN_KEY).isin(*labels)
     flagged = rows.select(TRAIN_KEY, "features", known.alias("_known")).persist(StorageLevel.MEMORY_AND_DISK)
-    counts = flagged.agg(F.count(F.lit(1)).alias("rows"), F.count_if(~F.col("_known")).alias("unseen")).collect()[0]
-    seen = expand_features(flagged.where("_known").drop("_known"))
-    scored = model.transform(lab.index_labels(seen, labels)).select("label", "prediction")
-    quality = scored.agg(
-        F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("accuracy"),
-        *error_measures("prediction", "label"),
-    )
-    return quality.select(
-        F.lit(counts["rows"]).cast("long").alias("rows"),
-        F.lit(counts["unseen"]).cast("long").alias("unseen"),
-        F.col("n").cast("long").alias("scored"),
-        "accuracy", "mse", "mae", "rmse", "r2", "explained_variance",
+    try:
+        counts = flagged.agg(F.count(F.lit(1)).alias("rows"), F.count_if(~F.col("_known")).alias("unseen")).collect()[0]
+        seen = expand_features(flagged.where("_known").drop("_known"))
+        scored = model.transform(lab.index_labels(seen, labels)).select("label", "prediction")
+        quality = scored.agg(
+            F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("accuracy"),
+            *error_measures("prediction", "label"),
+        ).collect()[0]
+    finally:
+        flagged.unpersist()
+    row = {"rows": counts["rows"], "unseen": counts["unseen"], "scored": quality["n"], "accuracy": quality["accuracy"],
+           "mse": quality["mse"], "mae": quality["mae"], "rmse": quality["rmse"], "r2": quality["r2"],
+           "explained_variance": quality["explained_variance"]}
+    return _one_row(
+        spark, row,
+        "rows bigint, unseen bigint, scored bigint, accuracy double, mse double, mae double, rmse double, "
+        "r2 double, explained_variance double",
     )
 
 
@@ -283,14 +296,12 @@ def fit_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the baseline forest on the training side; describe the ensemble and its training accuracy."""
     model, frame, _ = train_baseline_forest(spark, data_dir)
     d = M.describe_forest(model)
-    acc = _accuracy(model.transform(_train_side(frame).select("label", *feature_names())))
-    return acc.select(
-        F.lit(d.num_trees).cast("int").alias("num_trees"),
-        F.lit(d.classes).cast("int").alias("classes"),
-        F.lit(d.features_per_node).cast("int").alias("features_per_node"),
-        F.lit(d.max_depth).cast("int").alias("max_depth"),
-        F.lit(d.total_nodes).cast("long").alias("total_nodes"),
-        "train_accuracy",
+    acc = _accuracy(model.transform(_train_side(frame).select("label", *feature_names()))).collect()[0][0]
+    row = {"num_trees": d.num_trees, "classes": d.classes, "features_per_node": d.features_per_node,
+           "max_depth": d.max_depth, "total_nodes": d.total_nodes, "train_accuracy": acc}
+    return _one_row(
+        spark, row,
+        "num_trees int, classes int, features_per_node int, max_depth int, total_nodes bigint, train_accuracy double",
     )
 
 
@@ -329,20 +340,16 @@ def best_forest_params(spark: SparkSession, data_dir: str) -> DataFrame:
         & (F.col("num_trees") == best.num_trees) & (F.col("impurity") == best.impurity)
     ).select("mean_accuracy").collect()[0][0]
     holdout = model.transform(_holdout_side(frame).select("label", *feature_names()))
-    return holdout.agg(F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("holdout_accuracy")).select(
-        F.lit(best.max_bins).cast("int").alias("max_bins"),
-        F.lit(best.max_depth).cast("int").alias("max_depth"),
-        F.lit(best.num_trees).cast("int").alias("num_trees"),
-        F.lit(best.impurity).alias("impurity"),
-        F.lit(mean).cast("double").alias("mean_accuracy"),
-        "holdout_accuracy",
+    acc = holdout.agg(F.avg((F.col("prediction") == F.col("label")).cast("double"))).collect()[0][0]
+    row = {**best.as_params(), "mean_accuracy": mean, "holdout_accuracy": acc}
+    return _one_row(
+        spark, row,
+        "max_bins int, max_depth int, num_trees int, impurity string, mean_accuracy double, holdout_accuracy double",
     )
 
 
 def _forest_report(name: str, setting: tuning.ForestSetting, model: PipelineModel, holdout: DataFrame) -> DataFrame:
-    scored = M.score_with_raw(model, holdout.select("label", *feature_names()), ["label"]).persist(
-        StorageLevel.MEMORY_AND_DISK
-    )
+    scored = M.score_with_raw(model, holdout.select("label", *feature_names()), ["label"])
     quality = holdout_quality(scored)
     auc_input = scored.select(
         F.lit(name).alias("model"),
@@ -364,20 +371,28 @@ def _forest_report(name: str, setting: tuning.ForestSetting, model: PipelineMode
 def train_forest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the baseline forest, tune by cross-validated grid search, save the winner, compare both.
 
-    Writes the cleaning counts under a new job folder; the baseline, the search
-    accuracies and the tuned model stay in the model store.
+    Writes the cleaning counts and the comparison under a new job folder; the
+    baseline, the search accuracies and the tuned model stay in the model store.
     """
     train = read_table(spark, data_dir, TRAIN_WINDOWS)
     out = fresh_dir(spark, "train-forest")
     clean(train, TRAIN_KEY).report.write.parquet(f"{out}/cleaning")
-    baseline, frame, labels = train_baseline_forest(spark, data_dir)
-    search = saved_forest_search(spark, data_dir, frame)
-    best, tuned = refit_winner(spark, data_dir, frame, labels, search)
-    holdout = _holdout_side(frame)
-    base_setting = tuning.ForestSetting(32, M.FOREST_DEPTH, M.FOREST_TREES, M.FOREST_IMPURITY)
-    return _forest_report("baseline", base_setting, baseline, holdout).unionByName(
-        _forest_report("tuned", best, tuned, holdout)
-    )
+    frame, labels = _split(spark, data_dir)
+    frame = frame.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        baseline = M.fit_forest(_train_side(frame), labels)
+        M.save(baseline, store_path(spark, data_dir, FOREST_BASELINE_SLOT), overwrite=True)
+        search = saved_forest_search(spark, data_dir, frame)
+        best, tuned = refit_winner(spark, data_dir, frame, labels, search)
+        holdout = _holdout_side(frame)
+        base_setting = tuning.ForestSetting(32, M.FOREST_DEPTH, M.FOREST_TREES, M.FOREST_IMPURITY)
+        report = _forest_report("baseline", base_setting, baseline, holdout).unionByName(
+            _forest_report("tuned", best, tuned, holdout)
+        )
+        report.write.parquet(f"{out}/comparison")
+    finally:
+        frame.unpersist()
+    return spark.read.parquet(f"{out}/comparison")
 
 
 def predict_forest_job(spark: SparkSession, data_dir: str) -> DataFrame:
