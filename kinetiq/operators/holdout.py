@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kinetiq.functions.classes import class_indexes, class_name
-from kinetiq.operators.metrics import error_measures
+from kinetiq.operators.metrics import confusion_wide, error_measures
 from kinetiq.operators.ranking import rank_auc
 
 def _scored() -> Column:
@@ -90,21 +90,7 @@ def confusion_pivot(scores: DataFrame, run: DataFrame, classes: int = 6) -> Data
     """One run's matrix as printed: a row per predicted class 0..classes-1 and a
     column ``label_<i>`` per true class; empty cells are 0."""
     rows = scored_rows(scores).join(F.broadcast(run), "run_id", "left_semi")
-    counts = rows.groupBy("prediction").agg(
-        *[
-            F.count_if(F.col("label") == F.lit(float(i))).alias(f"label_{i}")
-            for i in range(classes)
-        ]
-    )
-    spine = scores.sparkSession.range(classes).select(F.col("id").cast("double").alias("prediction"))
-    return (
-        spine.join(counts, "prediction", "left")
-        .select(
-            "prediction",
-            *[F.coalesce(F.col(f"label_{i}"), F.lit(0)).cast("long").alias(f"label_{i}") for i in range(classes)],
-        )
-        .orderBy("prediction")
-    )
+    return confusion_wide(rows, classes)
 
 
 def legacy_roc_auc(scores: DataFrame, exact: bool = True, buckets: int = 1000) -> DataFrame:

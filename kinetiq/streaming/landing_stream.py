@@ -29,7 +29,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from kinetiq.functions import numbers as N
-from kinetiq.functions.feature_names import feature_names
 from kinetiq.functions.windows import SCORE_KEY, TRAIN_KEY, features_array
 from kinetiq.operators import models as M
 from kinetiq.operators.windows import expand_features
