@@ -25,12 +25,15 @@ def activity_counts(windows: DataFrame, key: str = "activity", valid_col: str =
 
 def number_classes(counts: DataFrame, count_col: str, key: str = "activity") -> DataFrame:
     """Add ``label``: 0 for the largest ``count_col``, ties by ``key`` ascending;
-    null where the count is 0. Runs over one row per class."""
+    null where the count is 0.
+
+    Only values with usable rows are numbered, so the ranking window spans the
+    classes (a model-sized set), not every stored label string.
+    """
     has_rows = F.col(count_col) > F.lit(0)
-    order = Window.partitionBy(has_rows).orderBy(F.desc(count_col), F.asc(key))
-    return counts.withColumn(
-        "label", F.when(has_rows, (F.row_number().over(order) - F.lit(1)).cast("double"))
-    )
+    order = Window.orderBy(F.desc(count_col), F.asc(key))
+    numbered = counts.where(has_rows).withColumn("label", (F.row_number().over(order) - F.lit(1)).cast("double"))
+    return numbered.unionByName(counts.where(~has_rows).withColumn("label", F.lit(None).cast("double")))
 
 
 def label_index(valid_windows: DataFrame, key: str = "activity") -> DataFrame:

@@ -383,6 +383,7 @@ def train_forest_job(spark: SparkSession, data_dir: str) -> DataFrame:
         baseline = M.fit_forest(_train_side(frame), labels)
         M.save(baseline, store_path(spark, data_dir, FOREST_BASELINE_SLOT), overwrite=True)
         search = saved_forest_search(spark, data_dir, frame)
+        search.write.parquet(f"{out}/search")
         best, tuned = refit_winner(spark, data_dir, frame, labels, search)
         holdout = _holdout_side(frame)
         base_setting = tuning.ForestSetting(32, M.FOREST_DEPTH, M.FOREST_TREES, M.FOREST_IMPURITY)
@@ -396,8 +397,12 @@ def train_forest_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def predict_forest_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score usable windows with the saved tuned forest: key, class index and class name."""
+    """Score usable windows with the saved tuned forest: key, class index and class name.
+
+    The counts of kept and dropped windows are written under a new job folder.
+    """
     model = saved_tuned_forest(spark, data_dir)
     M.require_kind(model, M.FOREST)
     windows = read_table(spark, data_dir, SCORE_WINDOWS)
+    clean(windows, SCORE_KEY).report.write.parquet(f"{fresh_dir(spark, 'predict-forest')}/cleaning")
     return M.score(model, usable(windows, SCORE_KEY), [SCORE_KEY]).select(SCORE_KEY, "prediction", "activity")
