@@ -43,10 +43,14 @@ SEARCH_FOLDS = split.NUM_FOLDS
 # ---------------------------------------------------------------- model store
 
 
+# Bumped whenever the layout of stored models or search results changes.
+STORE_VERSION = "v1"
+
+
 def store_path(spark: SparkSession, data_dir: str, slot: str) -> str:
     """Where ``slot`` is kept for the labelled table under ``data_dir``."""
     signature = path_signature(spark, table_path(data_dir, TRAIN_WINDOWS))
-    return stable_dir(spark, "models", f"{signature}/{slot}")
+    return stable_dir(spark, "models", f"{STORE_VERSION}/{signature}/{slot}")
 
 
 def _split(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str]]:

@@ -43,10 +43,11 @@ def spark():
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.driver.memory", "8g")
     )
-    # Tests use their own scratch folder only where the cluster names none.
-    if "spark.checkpoint.dir" not in os.environ.get("PYSPARK_SUBMIT_ARGS", ""):
-        builder = builder.config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="kinetiq-test-"))
     session = builder.getOrCreate()
+    # Job files go to the folder the session names in spark.checkpoint.dir;
+    # only where none is named does a scratch folder stand in.
+    if not session.sparkContext.getConf().get("spark.checkpoint.dir", None):
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="kinetiq-test-"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
