@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from kinetiq.operators.metrics import confusion_wide, holdout_quality
 
@@ -55,3 +56,22 @@ def test_single_class_r2_is_null(spark):
     q = holdout_quality(df).collect()[0]
     assert q.r2 is None
     assert q.mse == 0.5
+
+
+def test_legacy_roc_of_perfect_one_hot_scorer(spark, pairs):
+    # The binary ROC area the original job reported as "accuracy": with a
+    # perfect one-hot scorer on the published labels it is only 1166/1861.
+    from kinetiq.operators.holdout import legacy_roc_auc
+
+    one_hot = pairs.select(
+        F.lit(1).cast("bigint").alias("run_id"),
+        "label",
+        F.transform(F.sequence(F.lit(0), F.lit(5)), lambda i: (i.cast("double") == F.col("label")).cast("double")).alias(
+            "raw_scores"
+        ),
+    )
+    exact = legacy_roc_auc(one_hot).collect()[0]
+    assert (exact.positives, exact.negatives) == (1861, 451)
+    assert exact.auc == pytest.approx(1166 / 1861, abs=1e-15)
+    binned = legacy_roc_auc(one_hot, exact=False).collect()[0]
+    assert binned.auc == pytest.approx(1166 / 1861, abs=1e-15)
