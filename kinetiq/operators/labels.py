@@ -7,9 +7,11 @@ are three classes. The mapping is fitted on usable rows only.
 from __future__ import annotations
 
 from pyspark.ml.feature import IndexToString, StringIndexerModel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kinetiq.operators.ranking import ordered_index
+
 # A classifier has one output per class, so the mapping lives on the driver.
 # A label column with more distinct values than this is free text, not classes.
 MAX_CLASSES = 10_000
@@ -31,8 +33,8 @@ def number_classes(counts: DataFrame, count_col: str, key: str = "activity") ->
     classes (a model-sized set), not every stored label string.
     """
     has_rows = F.col(count_col) > F.lit(0)
-    order = Window.orderBy(F.desc(count_col), F.asc(key))
-    numbered = counts.where(has_rows).withColumn("label", (F.row_number().over(order) - F.lit(1)).cast("double"))
+    numbered = ordered_index(counts.where(has_rows), [F.desc(count_col), F.asc(key)], "label")
+    numbered = numbered.withColumn("label", F.col("label").cast("double"))
     return numbered.unionByName(counts.where(~has_rows).withColumn("label", F.lit(None).cast("double")))
 
 

@@ -109,3 +109,30 @@ def rank_auc(
         ).alias("_wins"),
     )
     return _finish(contrib, groups)
+
+
+def ordered_index(df: DataFrame, order: Sequence, name: str = "index") -> DataFrame:
+    """Add a consecutive 0-based ``name`` following ``order``, without a single-partition window.
+
+    The rows are range-partitioned and sorted, tagged with their partition
+    and position, and checkpointed so both uses below see the same order;
+    each partition's offset is the running count of the partitions before
+    it (one small row per partition).
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    tagged = (
+        df.orderBy(*order)
+        .withColumn("_mid", F.monotonically_increasing_id())
+        .withColumn("_part", F.shiftright("_mid", 33))
+        .checkpoint(eager=True)
+    )
+    sizes = tagged.groupBy("_part").agg(
+        F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first")
+    )
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_part", "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    return (
+        tagged.join(F.broadcast(offsets), "_part")
+        .withColumn(name, F.col("_offset") + F.col("_mid") - F.col("_first"))
+        .drop("_mid", "_part", "_first", "_offset")
+    )

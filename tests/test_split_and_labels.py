@@ -77,3 +77,15 @@ def test_split_balance_consistent(spark, sf001):
     assert sum(r.holdout_rows for r in bal) == hs
     idx = {r.activity: r.rows for r in wr.label_index(spark, sf001).collect()}
     assert {r.activity: r.rows for r in bal} == idx
+
+
+def test_ordered_index_is_consecutive_across_partitions(spark):
+    from kinetiq.operators.ranking import ordered_index
+
+    df = spark.range(5000).select(((F.col("id") * 7919) % 5003).alias("v")).repartition(9)
+    out = ordered_index(df, [F.desc("v")], "i").collect()
+    got = sorted((r.i, r.v) for r in out)
+    assert [i for i, _ in got] == list(range(5000))
+    assert [v for _, v in got] == sorted((r.v for r in out), reverse=True)
+    empty = ordered_index(df.where("v < 0"), [F.asc("v")], "i")
+    assert empty.count() == 0
