@@ -59,10 +59,10 @@ def late_files(lines: DataFrame, limit_hours: float = 48.0) -> DataFrame:
     ).where(F.col("lateness_hours") > F.lit(float(limit_hours)))
 
 
-def reject_summary(judged_first: DataFrame) -> DataFrame:
+def reject_summary(checked_lines: DataFrame) -> DataFrame:
     """Per file: kind, counted lines, accepted, rejected and rejected counts per reason."""
     reason = F.col("reason")
-    return judged_first.groupBy("file_name").agg(
+    return checked_lines.groupBy("file_name").agg(
         F.first("kind", ignorenulls=True).alias("kind"),
         F.count(F.lit(1)).alias("lines"),
         F.count_if(reason.isNull()).alias("accepted"),

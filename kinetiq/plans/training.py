@@ -270,7 +270,7 @@ def evaluate_saved_mlp(spark: SparkSession, data_dir: str) -> DataFrame:
     model = saved_mlp(spark, data_dir)
     labels = M.labels_of(model)
     lines = read_table(spark, data_dir, LANDING_LINES).where(F.col("file_name").startswith(N.LABELLED_PREFIX))
-    rows = landing.parsed(landing.judge(landing.earliest_delivery(lines)), TRAIN_KEY)
+    rows = landing.parsed(landing.check_lines(landing.earliest_delivery(lines)), TRAIN_KEY)
     known = F.col(TRAIN_KEY).isin(*labels)
     flagged = rows.select(TRAIN_KEY, "features", known.alias("_known")).persist(StorageLevel.MEMORY_AND_DISK)
     try:

@@ -114,18 +114,18 @@ def ingest_batch(spark: SparkSession, out_dir: str) -> Callable[[DataFrame, int]
 
     def run(batch: DataFrame, batch_id: int) -> None:
         fresh = _new_lines(spark, batch, batch_id, seen)
-        judged = landing.judge(fresh).persist()
+        checked = landing.check_lines(fresh).persist()
         try:
             for kind, path, key in ((N.LABELLED, labelled, TRAIN_KEY), (N.UNLABELLED, unlabelled, SCORE_KEY)):
-                rows = judged.where(F.col("kind") == F.lit(kind))
+                rows = checked.where(F.col("kind") == F.lit(kind))
                 parsed = landing.parsed(rows, key).join(
                     rows.select("file_name", "line_no", "received_at"), ["file_name", "line_no"]
                 )
                 _write_batch(expand_features(parsed), path, batch_id)
-            _write_batch(landing.rejected(judged), quarantine, batch_id)
-            _remember(judged, seen, batch_id)
+            _write_batch(landing.rejected(checked), quarantine, batch_id)
+            _remember(checked, seen, batch_id)
         finally:
-            judged.unpersist()
+            checked.unpersist()
 
     return run
 
@@ -176,10 +176,10 @@ def score_batch(spark: SparkSession, model: PipelineModel, out_dir: str) -> Call
     def run(batch: DataFrame, batch_id: int) -> None:
         mine = batch.where(F.col("file_name").startswith(N.UNLABELLED_PREFIX))
         fresh = _new_lines(spark, mine, batch_id, seen)
-        judged = landing.judge(fresh).persist()
+        checked = landing.check_lines(fresh).persist()
         try:
-            parsed = landing.parsed(judged, SCORE_KEY).join(
-                judged.select("file_name", "line_no", "received_at"), ["file_name", "line_no"]
+            parsed = landing.parsed(checked, SCORE_KEY).join(
+                checked.select("file_name", "line_no", "received_at"), ["file_name", "line_no"]
             )
             scored = model.transform(expand_features(parsed))
             names = F.array(*[F.lit(x) for x in labels])
@@ -188,10 +188,10 @@ def score_batch(spark: SparkSession, model: PipelineModel, out_dir: str) -> Call
                 F.element_at(names, F.col("prediction").cast("int") + 1).alias("activity"),
             )
             _write_batch(out, predictions, batch_id)
-            _write_batch(landing.rejected(judged), quarantine, batch_id)
-            _remember(judged, seen, batch_id)
+            _write_batch(landing.rejected(checked), quarantine, batch_id)
+            _remember(checked, seen, batch_id)
         finally:
-            judged.unpersist()
+            checked.unpersist()
 
     return run
 
@@ -233,10 +233,10 @@ def hourly_counts(lines: DataFrame) -> DataFrame:
     counts however late it arrives.
     """
     distinct = lines.dropDuplicates(["file_name", "line_no", "received_at"])
-    judged = landing.judge(distinct)
+    checked = landing.check_lines(distinct)
     micros = F.unix_micros("received_at")
     hour = F.timestamp_micros(micros - F.pmod(micros, F.lit(MICROS_PER_HOUR)))
-    return judged.groupBy(hour.alias("hour"), F.coalesce("kind", F.lit("other")).alias("kind")).agg(
+    return checked.groupBy(hour.alias("hour"), F.coalesce("kind", F.lit("other")).alias("kind")).agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_if(F.col("reason").isNull()).alias("accepted"),
         F.count_if(F.col("reason").isNotNull()).alias("rejected"),

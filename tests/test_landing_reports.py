@@ -42,7 +42,7 @@ def test_number_rules(spark):
     assert got == dict(rows)
 
 
-def test_judge_reasons_in_order(spark):
+def test_line_check_reasons_in_order(spark):
     good = ["0.5"] * 561
     # Made-up delivered lines, one per rule, plus a byte-order mark on a good line.
     rows = [
@@ -56,7 +56,7 @@ def test_judge_reasons_in_order(spark):
     df = spark.createDataFrame(
         [(f, n, l) for f, n, l, _ in rows], "file_name string, line_no bigint, line string"
     )
-    got = {(r.file_name, r.line_no): r.reason for r in landing.judge(df).collect()}
+    got = {(r.file_name, r.line_no): r.reason for r in landing.check_lines(df).collect()}
     assert got == {(f, n): want for f, n, _, want in rows}
-    keys = [r.k for r in landing.parsed(landing.judge(df), "k").collect()]
+    keys = [r.k for r in landing.parsed(landing.check_lines(df), "k").collect()]
     assert sorted(keys) == sorted(["WALKING", " m-1 "])

@@ -18,9 +18,10 @@ from kinetiq.streaming import landing_stream as LS
 
 @pytest.fixture(scope="module")
 def deliveries(spark, data_root):
-    """The sf0.1 deliveries plus odd rows, in three time-ordered parts."""
+    """The sf0.1 deliveries plus two made-up odd rows."""
     lines = spark.read.parquet(f"{data_root}/sf0.1/landing_lines.parquet")
     first = lines.orderBy("received_at", "file_name", "line_no").limit(3).collect()
+    # Made up for the test: copies of real rows, one with altered text.
     extra = [
         # A doubly recorded row (same file, line and arrival time).
         (first[0].file_name, first[0].line_no, first[0].received_at, first[0].line),
@@ -84,10 +85,10 @@ def test_hourly_counts_match_validation(spark, deliveries, scratch):
     _write_parts(deliveries, folder, 2, only={1})
     LS.hourly_line_counts_stream(spark, LS.landing_stream(spark, folder), f"{scratch}/out", f"{scratch}/ck").awaitTermination()
     got = sorted(tuple(r) for r in LS.current_hourly_counts(spark, f"{scratch}/out").collect())
-    judged = landing.judge(landing.distinct_deliveries(deliveries))
+    checked = landing.check_lines(landing.distinct_deliveries(deliveries))
     micros = F.unix_micros("received_at")
     want = (
-        judged.groupBy(
+        checked.groupBy(
             F.timestamp_micros(micros - F.pmod(micros, F.lit(3_600_000_000))).alias("hour"),
             F.coalesce("kind", F.lit("other")).alias("kind"),
         )
