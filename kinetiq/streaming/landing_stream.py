@@ -36,6 +36,9 @@ from kinetiq.sources import landing
 from kinetiq.sources.storage import path_exists
 
 LANDING_SCHEMA = "file_name string, line_no bigint, received_at timestamp, line string"
+# Read with an explicit schema so the capture-date partition stays a string
+# ('unknown' included) instead of being inferred as a date.
+SEEN_SCHEMA = "file_name string, line_no bigint, received_at timestamp, batch int, capture_day string"
 MICROS_PER_HOUR = 3_600_000_000
 
 
@@ -75,7 +78,8 @@ def _new_lines(spark: SparkSession, batch: DataFrame, batch_id: int, seen_path:
         return fresh
     days = [r[0] for r in fresh.select("capture_day").distinct().collect()]
     stored = (
-        spark.read.parquet(seen_path)
+        spark.read.schema(SEEN_SCHEMA)
+        .parquet(seen_path)
         .where((F.col("batch") < F.lit(batch_id)) & F.col("capture_day").isin(days))
         .select("capture_day", "file_name", "line_no", F.col("received_at").alias("_stored_at"))
     )

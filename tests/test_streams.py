@@ -109,3 +109,31 @@ def test_score_stream_matches_batch_scoring(spark, deliveries, sf001, scratch):
     want = model.transform(expand_features(rows)).select("file_name", "line_no", "measure", "prediction").collect()
     assert got == sorted(tuple(r) for r in want)
     assert len(got) > 0
+
+
+def test_undated_files_and_restart(spark, scratch):
+    # Made-up deliveries: a dated and an undated labelled file, then a later
+    # re-delivery of the undated one in a second run.
+    good = ";".join(["0.5"] * 561)
+    schema = "file_name string, line_no bigint, received_at timestamp, line string"
+    import datetime as dt
+
+    t0 = dt.datetime(2026, 1, 1, 10, 0, 0)
+    first = [
+        ("incoming/labelled/2026-01-01/d/a.csv", 1, t0, "WALKING;" + good),
+        ("incoming/labelled/no-date/d/b.csv", 1, t0, "SITTING;" + good),
+    ]
+    again = [("incoming/labelled/no-date/d/b.csv", 1, t0 + dt.timedelta(hours=5), "SITTING;" + good)]
+    folder = f"{scratch}/landing"
+    spark.createDataFrame(first, schema).coalesce(1).write.parquet(f"{folder}/p1")
+    stream = lambda: LS.landing_stream(spark, f"{folder}/*", "*.parquet")
+    LS.ingest_stream(spark, stream(), f"{scratch}/out", f"{scratch}/ck").awaitTermination()
+    spark.createDataFrame(again, schema).coalesce(1).write.parquet(f"{folder}/p2")
+    LS.ingest_stream(spark, stream(), f"{scratch}/out", f"{scratch}/ck").awaitTermination()
+    rows = sorted((r.file_name, r.line_no, r.key) for r in LS.ingested_lines(spark, f"{scratch}/out").collect())
+    assert rows == [
+        ("incoming/labelled/2026-01-01/d/a.csv", 1, "WALKING"),
+        ("incoming/labelled/no-date/d/b.csv", 1, "SITTING"),
+    ]
+    stored = spark.read.parquet(f"{scratch}/out/labelled").count()
+    assert stored == 2
