@@ -10,7 +10,7 @@ line`` rows in a landing folder. Three streaming jobs read them:
 - :func:`hourly_line_counts_stream` keeps per-hour, per-kind line counts.
 
 Progress lives in the checkpoint folder, so a stopped job resumes where it
-left off. The ingest and scoring jobs write each micro-batch into its own
+left off. All three jobs write each micro-batch into its own
 ``batch=<id>`` folder with overwrite, so a batch that is run again after a
 failure replaces its own output instead of adding to it. A file line is
 stored once: a batch keeps the earliest delivery of each line and skips lines
@@ -228,47 +228,78 @@ def scored_lines(spark: SparkSession, out_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- hourly counts
 
+HOURLY_SEEN_SCHEMA = "file_name string, line_no bigint, received_at timestamp, batch int, hour_index bigint"
 
-def hourly_counts(lines: DataFrame) -> DataFrame:
-    """Streaming counts per arrival hour (UTC) and file kind; copies of a row count once.
 
-    Copies share file, line number and arrival time, so de-duplicating on
-    those keys is exact; no watermark drops late rows, so every distinct row
-    counts however late it arrives.
+def _hour_index(received_at: F.Column) -> F.Column:
+    """Whole hours since the epoch (UTC), independent of the session time zone."""
+    return F.floor(F.unix_micros(received_at) / F.lit(MICROS_PER_HOUR)).cast("long")
+
+
+def hourly_batch(spark: SparkSession, out_dir: str) -> Callable[[DataFrame, int], None]:
+    """The micro-batch function of :func:`hourly_line_counts_stream`.
+
+    Copies share file, line number and arrival time, hence the arrival hour;
+    rows already counted are looked up in a seen-rows table partitioned by
+    that hour, reading only the hours this batch touches. No watermark drops
+    anything, so a late row still counts. Each batch writes its count
+    increments to ``counts/batch=<id>``.
     """
-    distinct = lines.dropDuplicates(["file_name", "line_no", "received_at"])
-    checked = landing.check_lines(distinct)
-    micros = F.unix_micros("received_at")
-    hour = F.timestamp_micros(micros - F.pmod(micros, F.lit(MICROS_PER_HOUR)))
-    return checked.groupBy(hour.alias("hour"), F.coalesce("kind", F.lit("other")).alias("kind")).agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.count_if(F.col("reason").isNull()).alias("accepted"),
-        F.count_if(F.col("reason").isNotNull()).alias("rejected"),
-    )
+    seen, counts = f"{out_dir}/seen", f"{out_dir}/counts"
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.dropDuplicates(["file_name", "line_no", "received_at"]).withColumn(
+            "hour_index", _hour_index(F.col("received_at"))
+        )
+        if path_exists(spark, seen):
+            hours = [r[0] for r in rows.select("hour_index").distinct().collect()]
+            stored = (
+                spark.read.schema(HOURLY_SEEN_SCHEMA)
+                .parquet(seen)
+                .where((F.col("batch") < F.lit(batch_id)) & F.col("hour_index").isin(hours))
+                .select("hour_index", "file_name", "line_no", "received_at")
+            )
+            rows = rows.join(stored, ["hour_index", "file_name", "line_no", "received_at"], "left_anti")
+        checked = landing.check_lines(rows).persist()
+        try:
+            increments = checked.groupBy("hour_index", F.coalesce("kind", F.lit("other")).alias("kind")).agg(
+                F.count(F.lit(1)).alias("lines"),
+                F.count_if(F.col("reason").isNull()).alias("accepted"),
+                F.count_if(F.col("reason").isNotNull()).alias("rejected"),
+            )
+            _write_batch(increments, counts, batch_id)
+            (
+                checked.select("hour_index", "file_name", "line_no", "received_at")
+                .write.mode("overwrite")
+                .partitionBy("hour_index")
+                .parquet(f"{seen}/batch={batch_id}")
+            )
+        finally:
+            checked.unpersist()
+
+    return run
 
 
 def hourly_line_counts_stream(
     spark: SparkSession, lines: DataFrame, out_dir: str, checkpoint_dir: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Start the hourly counts; each batch writes the groups it updated to ``batch=<id>``."""
-
-    def run(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(batch, out_dir, batch_id)
-
-    writer = (
-        hourly_counts(lines)
-        .writeStream.outputMode("update")
-        .foreachBatch(run)
-        .option("checkpointLocation", checkpoint_dir)
-    )
+    """Start the hourly line counts of a stream of delivered lines into ``out_dir``."""
+    writer = lines.writeStream.foreachBatch(hourly_batch(spark, out_dir)).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
 def current_hourly_counts(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The latest counts per (hour, kind) written by the hourly counts stream."""
-    if not path_exists(spark, out_dir):
+    """Lines, accepted and rejected per arrival hour (UTC) and file kind, summed over all batches."""
+    path = f"{out_dir}/counts"
+    if not path_exists(spark, path):
         return spark.createDataFrame([], "hour timestamp, kind string, lines bigint, accepted bigint, rejected bigint")
-    rows = spark.read.parquet(out_dir)
-    latest = rows.groupBy("hour", "kind").agg(F.max_by(F.struct("lines", "accepted", "rejected"), "batch").alias("c"))
-    return latest.select("hour", "kind", "c.lines", "c.accepted", "c.rejected")
+    totals = spark.read.parquet(path).groupBy("hour_index", "kind").agg(
+        F.sum("lines").cast("long").alias("lines"),
+        F.sum("accepted").cast("long").alias("accepted"),
+        F.sum("rejected").cast("long").alias("rejected"),
+    )
+    return totals.select(
+        F.timestamp_micros(F.col("hour_index") * F.lit(MICROS_PER_HOUR)).alias("hour"),
+        "kind", "lines", "accepted", "rejected",
+    )

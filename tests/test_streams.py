@@ -137,3 +137,28 @@ def test_undated_files_and_restart(spark, scratch):
     ]
     stored = spark.read.parquet(f"{scratch}/out/labelled").count()
     assert stored == 2
+
+
+def test_hourly_counts_copies_across_batches_and_late_rows(spark, scratch):
+    # Made-up deliveries: a copy of a counted row arrives in a later batch,
+    # and a row for an hour already counted arrives late.
+    import datetime as dt
+
+    good = "WALKING;" + ";".join(["0.5"] * 561)
+    schema = "file_name string, line_no bigint, received_at timestamp, line string"
+    t = dt.datetime(2026, 3, 1, 9, 15, 0)
+    part1 = [("incoming/labelled/2026-03-01/d/a.csv", 1, t, good), ("elsewhere/x.csv", 1, t, good)]
+    part2 = [
+        ("incoming/labelled/2026-03-01/d/a.csv", 1, t, good),
+        ("incoming/labelled/2026-03-01/d/a.csv", 2, t - dt.timedelta(minutes=10), "bad line"),
+        ("incoming/labelled/2026-03-01/d/a.csv", 3, t + dt.timedelta(hours=2), good),
+    ]
+    folder = f"{scratch}/landing"
+    spark.createDataFrame(part1, schema).coalesce(1).write.parquet(f"{folder}/p1")
+    stream = lambda: LS.landing_stream(spark, f"{folder}/*", "*.parquet")
+    LS.hourly_line_counts_stream(spark, stream(), f"{scratch}/out", f"{scratch}/ck").awaitTermination()
+    spark.createDataFrame(part2, schema).coalesce(1).write.parquet(f"{folder}/p2")
+    LS.hourly_line_counts_stream(spark, stream(), f"{scratch}/out", f"{scratch}/ck").awaitTermination()
+    got = sorted(tuple(r) for r in LS.current_hourly_counts(spark, f"{scratch}/out").collect())
+    nine, eleven = dt.datetime(2026, 3, 1, 9), dt.datetime(2026, 3, 1, 11)
+    assert got == sorted([(nine, "labelled", 2, 1, 1), (nine, "other", 1, 0, 1), (eleven, "labelled", 1, 1, 0)])
