@@ -65,14 +65,19 @@ def column_profile(frame: DataFrame, table_name: str) -> DataFrame:
     )
 
 
-def class_feature_stats(indexed: DataFrame, key: str = "activity") -> DataFrame:
-    """Per class and position: rows, mean and sample standard deviation."""
-    long = _long(indexed, ["label", key])
-    return long.groupBy("label", key, "position").agg(
+def grouped_feature_stats(frame: DataFrame, group_cols: Sequence[str]) -> DataFrame:
+    """Per group and feature position: rows, mean and sample standard deviation."""
+    long = _long(frame, list(group_cols))
+    return long.groupBy(*group_cols, "position").agg(
         F.count(F.lit(1)).alias("rows"),
         F.avg("x").alias("mean"),
         F.stddev_samp("x").alias("stddev"),
-    ).select(
+    )
+
+
+def class_feature_stats(indexed: DataFrame, key: str = "activity") -> DataFrame:
+    """Per class and position: rows, mean and sample standard deviation."""
+    return grouped_feature_stats(indexed, ["label", key]).select(
         "label",
         key,
         "position",
@@ -83,6 +88,36 @@ def class_feature_stats(indexed: DataFrame, key: str = "activity") -> DataFrame:
     )
 
 
+def mean_shift(reference: DataFrame, current: DataFrame, key: str = "activity") -> DataFrame:
+    """Per class and feature present in both frames: how far the current mean moved.
+
+    ``shift`` is current mean minus reference mean; ``standardized_shift``
+    divides it by the reference sample standard deviation (null when that is
+    null or 0).
+    """
+    ref = grouped_feature_stats(reference, [key]).select(
+        key, "position", F.col("rows").alias("reference_rows"),
+        F.col("mean").alias("reference_mean"), F.col("stddev").alias("reference_stddev"),
+    )
+    cur = grouped_feature_stats(current, [key]).select(
+        key, "position", F.col("rows").alias("current_rows"), F.col("mean").alias("current_mean"),
+    )
+    joined = ref.join(cur, [key, "position"])
+    shift = F.col("current_mean") - F.col("reference_mean")
+    return joined.select(
+        key,
+        "position",
+        feature_name_at(F.col("position")).alias("name"),
+        "reference_rows",
+        "reference_mean",
+        "reference_stddev",
+        "current_rows",
+        "current_mean",
+        shift.alias("shift"),
+        F.when(F.col("reference_stddev") != F.lit(0.0), shift / F.col("reference_stddev")).alias("standardized_shift"),
+    )
+
+
 def quartiles(frame: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Per position: finite values counted and approximate 25/50/75 % quantiles (actual values)."""
     long = _long(frame, [])

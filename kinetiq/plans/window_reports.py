@@ -26,6 +26,11 @@ FEATURE_COLUMNS_SQL = ", ".join(f'"{n}"' for n in _FEATURES)
 FEATURES_LIST_SQL = "[" + FEATURE_COLUMNS_SQL + "]"
 
 
+def valid_sql(key: str) -> str:
+    """SQL (DuckDB dialect) for a usable window with key column ``key``."""
+    return _valid_sql(key)
+
+
 def _valid_sql(key: str) -> str:
     finite = " AND ".join(f'isfinite("{n}")' for n in _FEATURES)
     return f"coalesce({key} IS NOT NULL AND {key} <> '' AND {finite}, false)"

@@ -18,6 +18,7 @@ CASES = [
     ("late_files", lr.LATE_FILES_SQL),
     ("ingest_labelled_files", lr.INGEST_LABELLED_FILES_SQL),
     ("ingest_scoring_files", lr.INGEST_SCORING_FILES_SQL),
+    ("class_feature_drift", lr.CLASS_FEATURE_DRIFT_SQL),
 ]
 
 
