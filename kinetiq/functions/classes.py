@@ -21,7 +21,7 @@ def class_name(names: Column, index: Column) -> Column:
     null, not whole, outside the list, or the list is null."""
     return F.when(
         is_class_index(index, F.size(names)),
-        F.try_element_at(names, (index + F.lit(1)).cast("int")),
+        F.try_element_at(names, (index + F.lit(1)).try_cast("int")),
     )
 
 
