@@ -3,7 +3,9 @@
 Models are kept in a model store under the shared job folder, keyed by a
 signature of the labelled table (path, size, modification time), so a job
 that needs "the model the training job saved" finds it, and retrains only when
-it is missing. Slots:
+it is missing. A slot counts as present only once its completion marker is
+written, so a job lost while saving leads to retraining, not to a broken load.
+Slots:
 
 - ``mlp``: the perceptron fitted on the training side of the holdout split;
 - ``forest-baseline``: the baseline forest (20 trees, depth 3, gini);
@@ -53,6 +55,20 @@ def store_path(spark: SparkSession, data_dir: str, slot: str) -> str:
     return stable_dir(spark, "models", f"{STORE_VERSION}/{signature}/{slot}")
 
 
+def _mark_complete(spark: SparkSession, path: str) -> None:
+    """Record that ``path`` was written in full (a job lost mid-write leaves no marker)."""
+    spark.createDataFrame([(path,)], "path string").coalesce(1).write.mode("overwrite").text(f"{path}.complete")
+
+
+def _is_complete(spark: SparkSession, path: str) -> bool:
+    return path_exists(spark, f"{path}.complete/_SUCCESS")
+
+
+def _store_model(spark: SparkSession, model: PipelineModel, path: str) -> None:
+    M.save(model, path, overwrite=True)
+    _mark_complete(spark, path)
+
+
 def _split(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str]]:
     return prepared_split(spark, data_dir)
 
@@ -74,14 +90,14 @@ def train_mlp_model(spark: SparkSession, data_dir: str) -> tuple[PipelineModel,
     """Fit the perceptron on the training side, save it to the store, return it with the split."""
     frame, labels = _split(spark, data_dir)
     model = M.fit_mlp(_train_side(frame), labels)
-    M.save(model, store_path(spark, data_dir, MLP_SLOT), overwrite=True)
+    _store_model(spark, model, store_path(spark, data_dir, MLP_SLOT))
     return model, frame, labels
 
 
 def saved_mlp(spark: SparkSession, data_dir: str) -> PipelineModel:
     """The stored perceptron for this labelled table, training it first if there is none."""
     path = store_path(spark, data_dir, MLP_SLOT)
-    if not path_exists(spark, path):
+    if not _is_complete(spark, path):
         train_mlp_model(spark, data_dir)
     return M.load(path, M.MLP)
 
@@ -90,13 +106,13 @@ def train_baseline_forest(spark: SparkSession, data_dir: str) -> tuple[PipelineM
     """Fit the baseline forest on the training side and save it to the store."""
     frame, labels = _split(spark, data_dir)
     model = M.fit_forest(_train_side(frame), labels)
-    M.save(model, store_path(spark, data_dir, FOREST_BASELINE_SLOT), overwrite=True)
+    _store_model(spark, model, store_path(spark, data_dir, FOREST_BASELINE_SLOT))
     return model, frame, labels
 
 
 def saved_baseline_forest(spark: SparkSession, data_dir: str) -> tuple[PipelineModel, str]:
     path = store_path(spark, data_dir, FOREST_BASELINE_SLOT)
-    if not path_exists(spark, path):
+    if not _is_complete(spark, path):
         train_baseline_forest(spark, data_dir)
     return M.load(path, M.FOREST), path
 
@@ -116,7 +132,7 @@ def run_forest_search(spark: SparkSession, data_dir: str, frame: DataFrame | Non
 
 def saved_forest_search(spark: SparkSession, data_dir: str, frame: DataFrame | None = None) -> DataFrame:
     path = store_path(spark, data_dir, FOREST_SEARCH_SLOT)
-    if path_exists(spark, path):
+    if path_exists(spark, f"{path}/_SUCCESS"):
         return spark.read.parquet(path)
     return run_forest_search(spark, data_dir, frame)
 
@@ -126,13 +142,13 @@ def refit_winner(spark: SparkSession, data_dir: str, frame: DataFrame, labels: l
     """Refit the search winner on all training rows and save it, with its label mapping."""
     best = tuning.winner(search)
     model = M.fit_forest(_train_side(frame), labels, seed=M.FOREST_SEED, **best.as_params())
-    M.save(model, store_path(spark, data_dir, FOREST_TUNED_SLOT), overwrite=True)
+    _store_model(spark, model, store_path(spark, data_dir, FOREST_TUNED_SLOT))
     return best, model
 
 
 def saved_tuned_forest(spark: SparkSession, data_dir: str) -> PipelineModel:
     path = store_path(spark, data_dir, FOREST_TUNED_SLOT)
-    if not path_exists(spark, path):
+    if not _is_complete(spark, path):
         frame, labels = _split(spark, data_dir)
         refit_winner(spark, data_dir, frame, labels, saved_forest_search(spark, data_dir, frame))
     return M.load(path, M.FOREST)
@@ -213,7 +229,7 @@ def train_mlp_job(spark: SparkSession, data_dir: str) -> DataFrame:
     try:
         lab.label_index(frame.select(TRAIN_KEY)).write.parquet(f"{out}/class_counts")
         model = M.fit_mlp(_train_side(frame), labels)
-        M.save(model, store_path(spark, data_dir, MLP_SLOT), overwrite=True)
+        _store_model(spark, model, store_path(spark, data_dir, MLP_SLOT))
         scored = model.transform(_holdout_side(frame).select("label", *feature_names())).select("label", "prediction")
         scored = scored.persist(StorageLevel.MEMORY_AND_DISK)
         confusion_wide(scored, len(labels)).write.parquet(f"{out}/confusion_matrix")
@@ -385,7 +401,7 @@ def train_forest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     frame = frame.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         baseline = M.fit_forest(_train_side(frame), labels)
-        M.save(baseline, store_path(spark, data_dir, FOREST_BASELINE_SLOT), overwrite=True)
+        _store_model(spark, baseline, store_path(spark, data_dir, FOREST_BASELINE_SLOT))
         search = saved_forest_search(spark, data_dir, frame)
         search.write.parquet(f"{out}/search")
         best, tuned = refit_winner(spark, data_dir, frame, labels, search)
