@@ -14,14 +14,17 @@ MICROS_PER_DAY = 86_400_000_000
 def redeliveries(lines: DataFrame) -> DataFrame:
     """Per file: most deliveries of one line, repeated rows, whether copies agree, first/last arrival.
 
-    Only files delivered more than once or holding doubly recorded rows are returned.
+    Only files delivered more than once or holding doubly recorded rows are
+    returned. Line texts are compared by their SHA-256 digest, so the shuffles
+    carry 32 bytes per row instead of the whole line (a collision between
+    different texts is vanishingly unlikely).
     """
-    distinct_rows = lines.groupBy("file_name", "line_no", "received_at", "line").agg(
-        F.count(F.lit(1)).alias("_n")
-    )
+    distinct_rows = lines.groupBy(
+        "file_name", "line_no", "received_at", F.sha2(F.col("line"), 256).alias("_text")
+    ).agg(F.count(F.lit(1)).alias("_n"))
     per_line = distinct_rows.groupBy(*LINE_KEYS).agg(
         F.count_distinct("received_at").alias("_arrivals"),
-        F.count_distinct("line").alias("_texts"),
+        F.count_distinct("_text").alias("_texts"),
         F.sum("_n").alias("_rows"),
         F.count(F.lit(1)).alias("_distinct"),
         F.min("received_at").alias("_first"),
