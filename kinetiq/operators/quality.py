@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from kinetiq.functions.hashing import vector_digest
+
 HOT_KEY_RSD = 0.01
 
 
@@ -39,8 +41,16 @@ def conflicting_labels(valid: DataFrame, key: str = "activity") -> DataFrame:
 
 
 def key_repeats(frame: DataFrame, key: str = "measure") -> DataFrame:
-    """Keys used by more than one row, with the number of distinct feature vectors among them."""
-    pairs = frame.where(F.col(key).isNotNull()).groupBy(key, "features").agg(F.count(F.lit(1)).alias("_n"))
+    """Keys used by more than one row, with the number of distinct feature vectors among them.
+
+    Vectors are told apart by a 128-bit digest, so the shuffle carries 16
+    bytes per row instead of 561 doubles.
+    """
+    pairs = (
+        frame.where(F.col(key).isNotNull())
+        .groupBy(key, vector_digest("features").alias("_digest"))
+        .agg(F.count(F.lit(1)).alias("_n"))
+    )
     return (
         pairs.groupBy(key)
         .agg(F.sum("_n").alias("rows"), F.count(F.lit(1)).alias("distinct_windows"))

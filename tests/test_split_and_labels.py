@@ -89,3 +89,20 @@ def test_ordered_index_is_consecutive_across_partitions(spark):
     assert [v for _, v in got] == sorted((r.v for r in out), reverse=True)
     empty = ordered_index(df.where("v < 0"), [F.asc("v")], "i")
     assert empty.count() == 0
+
+
+def test_vector_digest_equality_rules(spark):
+    from kinetiq.functions.hashing import vector_digest
+
+    rows = [
+        (1, [0.0, 1.0, None]),
+        (2, [-0.0, 1.0, None]),
+        (3, [0.0, None, 1.0]),
+        (4, [float("nan"), 1.0, None]),
+        (5, [float("nan"), 1.0, None]),
+    ]
+    df = spark.createDataFrame(rows, "id int, f array<double>")
+    d = {r.id: (r.d.a, r.d.b) for r in df.select("id", vector_digest("f").alias("d")).collect()}
+    assert d[1] == d[2]
+    assert d[1] != d[3]
+    assert d[4] == d[5] and d[4] != d[1]
