@@ -31,13 +31,17 @@ def unit_hash(salt: str, cols: Sequence[Column | str]) -> Column:
 def vector_digest(features: Column | str) -> Column:
     """A 128-bit digest of a feature array, for counting distinct vectors without shuffling them.
 
-    Adding 0.0 turns -0.0 into 0.0 (equal values hash alike, as they group
-    alike); NaNs hash alike because hashing uses their canonical bit pattern;
-    nulls stay nulls in place. Two differently salted 64-bit hashes make a
-    collision between different vectors vanishingly unlikely.
+    Each element is hashed as (is null, value): Spark's hash skips null
+    elements, so the flag keeps null positions apart. Adding 0.0 turns -0.0
+    into 0.0 (equal values hash alike, as they group alike); NaNs hash alike
+    because hashing uses their canonical bit pattern. Two differently salted
+    64-bit hashes make a collision between different vectors vanishingly
+    unlikely.
     """
     arr = F.col(features) if isinstance(features, str) else features
-    normalized = F.transform(arr, lambda x: x + F.lit(0.0))
+    normalized = F.transform(
+        arr, lambda x: F.struct(x.isNull().alias("n"), F.coalesce(x + F.lit(0.0), F.lit(0.0)).alias("v"))
+    )
     return F.struct(
         F.xxhash64(F.lit("kinetiq-vector-a"), normalized).alias("a"),
         F.xxhash64(F.lit("kinetiq-vector-b"), normalized).alias("b"),
