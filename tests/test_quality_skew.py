@@ -58,3 +58,24 @@ def test_repeated_copies_brute_force(skewed):
     want = sorted(((m, k, n) for (m, k), n in groups.items() if n > 1), key=repr)
     got = sorted(((r.measure, _key(r.features), r.copies) for r in quality.repeated_copies(df, "measure").collect()), key=repr)
     assert got == want
+
+
+def test_conflicting_labels_brute_force(spark):
+    # Made-up labelled windows: most rows share one vector under one label,
+    # some vectors carry two or three labels (case and spaces distinguish).
+    rng = random.Random(11)
+    labels = ["WALKING", "walking", "WALKING ", "SITTING"]
+    rows = [("SITTING", [0.1, 0.2, 0.3])] * 900
+    for _ in range(1800):
+        rows.append((rng.choice(labels), [float(rng.randrange(4)), float(rng.randrange(4)), 0.5]))
+    df = spark.createDataFrame(rows, "activity string, features array<double>").repartition(5)
+    by_vector = defaultdict(Counter)
+    for a, f in rows:
+        by_vector[tuple(f)][a] += 1
+    want = sorted(
+        (k, tuple(sorted(c)), sum(c.values())) for k, c in by_vector.items() if len(c) >= 2
+    )
+    got = sorted(
+        (tuple(r.features), tuple(r.activities), r.rows) for r in quality.conflicting_labels(df, "activity").collect()
+    )
+    assert got == want
