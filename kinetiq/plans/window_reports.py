@@ -9,6 +9,8 @@ a DataFrame; the ``*_SQL`` constants state the same result in SQL for tests.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -17,8 +19,11 @@ from kinetiq.functions.feature_names import NUM_FEATURES, feature_names
 from kinetiq.functions.windows import SCORE_KEY, TRAIN_KEY, features_array, is_valid
 from kinetiq.operators import labels as lab
 from kinetiq.operators import profile, quality, split, windows
+from kinetiq.session import fresh_dir
 from kinetiq.sources.tables import SCORE_WINDOWS, TRAIN_WINDOWS, read_table
 
+_LOG = logging.getLogger("kinetiq")
+
 # ---------------------------------------------------------------- SQL pieces
 
 _FEATURES = feature_names()
@@ -250,9 +255,20 @@ FROM (SELECT {_status_sql('measure')} AS status FROM score_windows) GROUP BY sta
 """
 
 
+def _clean_and_report(spark: SparkSession, frame: DataFrame, key: str, table: str) -> DataFrame:
+    """Usable rows of ``frame``; the kept and dropped counts are written to a job
+    folder and logged."""
+    cleaned = windows.clean(frame, key)
+    path = f"{fresh_dir(spark, 'cleaning')}/{table}"
+    cleaned.report.write.parquet(path)
+    counts = spark.read.parquet(path).first()
+    _LOG.info("%s: %d rows, %d kept, %d dropped", table, counts["rows"], counts["kept"], counts["dropped"])
+    return cleaned.kept
+
+
 def clean_train_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Labelled windows that can be trained on, as ``activity, features``."""
-    return windows.clean(_train(spark, data_dir), TRAIN_KEY).kept
+    """Labelled windows that can be trained on, as ``activity, features``; reports the drops."""
+    return _clean_and_report(spark, _train(spark, data_dir), TRAIN_KEY, TRAIN_WINDOWS)
 
 
 CLEAN_TRAIN_WINDOWS_SQL = f"""
@@ -261,8 +277,8 @@ SELECT activity, {FEATURES_LIST_SQL} AS features FROM train_windows WHERE {_vali
 
 
 def clean_score_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Windows that can be scored, as ``measure, features``."""
-    return windows.clean(_score(spark, data_dir), SCORE_KEY).kept
+    """Windows that can be scored, as ``measure, features``; reports the drops."""
+    return _clean_and_report(spark, _score(spark, data_dir), SCORE_KEY, SCORE_WINDOWS)
 
 
 CLEAN_SCORE_WINDOWS_SQL = f"""
