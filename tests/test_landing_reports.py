@@ -61,3 +61,25 @@ def test_line_check_reasons_in_order(spark):
     assert got == {(f, n): want for f, n, _, want in rows}
     keys = [r.k for r in landing.parsed(landing.check_lines(df), "k").collect()]
     assert sorted(keys) == sorted(["WALKING", " m-1 "])
+
+
+def test_late_files_dates_and_limit(spark):
+    import datetime as dt
+
+    from kinetiq.operators import deliveries
+
+    # Made-up deliveries: a valid capture date, an impossible date, a path
+    # without a date, and a re-delivery that must not change first arrival.
+    t = dt.datetime(2026, 1, 4, 6, 0, 0)
+    rows = [
+        ("incoming/labelled/2026-01-01/d/a.csv", 1, t, "x"),
+        ("incoming/labelled/2026-01-01/d/a.csv", 1, t + dt.timedelta(days=3), "x"),
+        ("incoming/labelled/2026-02-30/d/b.csv", 1, t, "x"),
+        ("incoming/labelled/latest/d/c.csv", 1, t, "x"),
+    ]
+    lines = spark.createDataFrame(rows, "file_name string, line_no bigint, received_at timestamp, line string")
+    late = deliveries.late_files(lines, 48.0).collect()
+    assert [(r.file_name, r.capture_date, r.lateness_hours) for r in late] == [
+        ("incoming/labelled/2026-01-01/d/a.csv", dt.date(2026, 1, 1), 78.0)
+    ]
+    assert deliveries.late_files(lines, 80.0).count() == 0
