@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import math
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from kinetiq.functions.feature_names import EXPECTED_SHA256, feature_names, names_checksum
@@ -106,3 +108,9 @@ def test_vector_digest_equality_rules(spark):
     assert d[1] == d[2]
     assert d[1] != d[3]
     assert d[4] == d[5] and d[4] != d[1]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_split_class_shares_within_tolerance(spark, data_root, scale):
+    for r in wr.split_class_balance(spark, f"{data_root}/{scale}").collect():
+        assert abs(r.holdout_share - 0.3) <= max(0.03, 3 * math.sqrt(0.21 / r.rows)), r
