@@ -5,7 +5,6 @@ from __future__ import annotations
 import math
 
 import pytest
-
 from pyspark.sql import functions as F
 
 from kinetiq.functions.feature_names import EXPECTED_SHA256, feature_names, names_checksum
