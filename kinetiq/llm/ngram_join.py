@@ -223,7 +223,7 @@ def ngram_join(
 
     agreeing = classes.select("set_id", F.explode("bands").alias("band"))
     shared = agreeing.groupBy("band").agg(F.min("set_id").alias("b"), F.max("set_id").alias("last")).where("b < last")
-    near = agreeing.join(shared, "band").where("set_id != b").select(F.col("set_id").alias("a"), "b").distinct()
+    near = agreeing.join(shared, "band").where("set_id != b").select(F.col("set_id").alias("a"), "b")
     neighbourhoods = connected_components(near).withColumnsRenamed({"node": "set_id", "root": "near"})
 
     by_size = Window.partitionBy("near").orderBy("n_shingles", "set_id").rowsBetween(Window.unboundedPreceding, 0)

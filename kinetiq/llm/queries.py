@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from kinetiq.llm.benchmark_overlap import benchmark_overlap
 from kinetiq.llm.ngram_join import ngram_join
+from kinetiq.llm.repeated_passages import repeated_passages
+from kinetiq.llm.tables import row_key, stored
 from kinetiq.llm.words import NON_SPACE
 from kinetiq.sources.tables import read_table
 
@@ -36,3 +38,18 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document the size of its set of 4-word shingles and its near-duplicate component (Jaccard >= 0.85)."""
     found = ngram_join(read_table(spark, data_dir, "documents"), size=4, threshold=0.85, word_bytes=NON_SPACE)
     return found.select("doc_id", "n_shingles", "component_id")
+
+
+def repeated_document_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every passage of 50 words or more that a document shares with another one (at least 80 % alike).
+
+    One row per repeat: its document and word range, and those of the occurrence it was matched with.
+    """
+    documents = read_table(spark, data_dir, "documents")
+    found = stored(repeated_passages(documents), "passages")
+    named = documents.select(row_key("doc_id", "text").alias("row_key"), "doc_id").distinct()
+    return (
+        found.join(named, "row_key")
+        .join(named.toDF("ref_key", "ref_doc_id"), "ref_key")
+        .select("doc_id", "start", "end", "ref_doc_id", "ref_start", "ref_end", "similarity")
+    )
