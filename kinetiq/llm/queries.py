@@ -6,13 +6,15 @@ texts, and returns one row per document, vector or item unless it says otherwise
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinetiq.llm.benchmark_overlap import benchmark_overlap
+from kinetiq.llm.language_id import fit_languages, language
 from kinetiq.llm.ngram_join import ngram_join
 from kinetiq.llm.repeated_passages import repeated_passages
 from kinetiq.llm.tables import row_key, stored
+from kinetiq.llm.toxicity import fit_toxicity, toxicity
 from kinetiq.llm.words import NON_SPACE
 from kinetiq.sources.tables import read_table
 
@@ -53,3 +55,23 @@ def repeated_document_passages(spark: SparkSession, data_dir: str) -> DataFrame:
         .join(named.toDF("ref_key", "ref_doc_id"), "ref_key")
         .select("doc_id", "start", "end", "ref_doc_id", "ref_start", "ref_end", "similarity")
     )
+
+
+def _fold(folds: int, fold: int) -> Column:
+    """Whether a row's id falls into ``fold``; a null id falls into none."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds == fold, F.lit(False))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document its predicted language and the probability; a quarter of the ids never trains the model."""
+    documents = read_table(spark, data_dir, "documents")
+    model = fit_languages(documents.where(~_fold(4, 2)))
+    return language(documents, model).select("doc_id", _fold(4, 2).alias("held_out"), "lang_pred", "score")
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document a toxicity score and the decision at 0.5; a fifth of the ids never trains the model."""
+    documents = read_table(spark, data_dir, "documents")
+    model = fit_toxicity(documents, read_table(spark, data_dir, "labels").where(~_fold(5, 0)))
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    return toxicity(documents, model).select("doc_id", _fold(5, 0).alias("held_out"), "score", predicted)
