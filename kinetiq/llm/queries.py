@@ -9,8 +9,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kinetiq.llm.balanced_shards import balanced_shards
 from kinetiq.llm.benchmark_overlap import benchmark_overlap
 from kinetiq.llm.language_id import fit_languages, language
+from kinetiq.llm.length_buckets import length_buckets
 from kinetiq.llm.ngram_join import ngram_join
 from kinetiq.llm.repeated_passages import repeated_passages
 from kinetiq.llm.tables import row_key, stored
@@ -75,3 +77,20 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     model = fit_toxicity(documents, read_table(spark, data_dir, "labels").where(~_fold(5, 0)))
     predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
     return toxicity(documents, model).select("doc_id", _fold(5, 0).alias("held_out"), "score", predicted)
+
+
+def document_length_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document its place in padded training batches; tokens are white-space words and an end token."""
+    words = F.size(F.split(F.trim("text"), r"\s+")) + 1
+    return length_buckets(read_table(spark, data_dir, "documents"), words)
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document its place in 24 shards of equal row counts, with copies of a text kept together."""
+    text = F.coalesce("text", F.lit(""))
+    documents = read_table(spark, data_dir, "documents").select(
+        "doc_id", (F.octet_length(text) + 8).cast("long").alias("size"), F.crc32(text).alias("text_crc32"), F.xxhash64(text).alias("same_text")
+    )
+    return balanced_shards(documents, "same_text", 24).select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    )
