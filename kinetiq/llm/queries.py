@@ -6,6 +6,8 @@ texts, and returns one row per document, vector or item unless it says otherwise
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from kinetiq.llm.length_buckets import length_buckets
 from kinetiq.llm.ngram_join import ngram_join
 from kinetiq.llm.repeated_passages import repeated_passages
 from kinetiq.llm.tables import row_key, stored
+from kinetiq.llm.token_store import write_token_store
 from kinetiq.llm.toxicity import fit_toxicity, toxicity
 from kinetiq.llm.words import NON_SPACE
 from kinetiq.sources.tables import read_table
@@ -94,3 +97,14 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return balanced_shards(documents, "same_text", 24).select(
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
     )
+
+
+def document_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents' token ids to a keyed store, read every document back by its key and sum up what came.
+
+    The tokenizer is ``word_bpe_49k.json`` in the folder that the environment variable TOKENIZER_DIR names.
+    """
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    store, keys = write_token_store(read_table(spark, data_dir, "documents"), tokenizer, end_id=1)
+    n_tokens = (F.length("ids") / 4).cast("long").alias("n_tokens")
+    return store.read(keys).select("doc_id", "start", n_tokens, F.crc32("ids").alias("ids_crc32"))
