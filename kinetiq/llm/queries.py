@@ -20,6 +20,7 @@ from kinetiq.llm.repeated_passages import repeated_passages
 from kinetiq.llm.tables import row_key, stored
 from kinetiq.llm.token_store import write_token_store
 from kinetiq.llm.toxicity import fit_toxicity, toxicity
+from kinetiq.llm.vector_dedup import vector_duplicates
 from kinetiq.llm.words import NON_SPACE
 from kinetiq.sources.tables import read_table
 
@@ -82,10 +83,14 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     return toxicity(documents, model).select("doc_id", _fold(5, 0).alias("held_out"), "score", predicted)
 
 
+def word_tokens() -> Column:
+    """Tokens of ``text`` for packing: its white-space words and an end token."""
+    return F.when(F.trim("text") == "", F.lit(0)).otherwise(F.size(F.split(F.trim("text"), r"\s+"))) + 1
+
+
 def document_length_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document its place in padded training batches; tokens are white-space words and an end token."""
-    words = F.size(F.split(F.trim("text"), r"\s+")) + 1
-    return length_buckets(read_table(spark, data_dir, "documents"), words)
+    return length_buckets(read_table(spark, data_dir, "documents"), word_tokens())
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,3 +113,8 @@ def document_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     store, keys = write_token_store(read_table(spark, data_dir, "documents"), tokenizer, end_id=1)
     n_tokens = (F.length("ids") / 4).cast("long").alias("n_tokens")
     return store.read(keys).select("doc_id", "start", n_tokens, F.crc32("ids").alias("ids_crc32"))
+
+
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per embedding how many others it links with at a cosine of 0.9, and its component."""
+    return vector_duplicates(read_table(spark, data_dir, "embeddings"))
