@@ -48,6 +48,33 @@ class _ByteLetters(dict):
         return self.setdefault(code, "".join(text for text, _ in pieces))
 
 
+class WordIds(dict):
+    """The ids of words as bytes, encoded when first asked for."""
+
+    def __init__(self, path: str):
+        from tokenizers import Tokenizer
+
+        super().__init__({"": b""})
+        self.tokenizer = Tokenizer.from_file(path)
+        self.model = self.tokenizer.model
+        self.code = "H" if self.tokenizer.get_vocab_size() <= 1 << 16 else "I"
+        self.letters = _ByteLetters()
+
+    def encode(self, text: str) -> bytes:
+        """The ids of a whole text from the tokenizer itself."""
+        return array(self.code, self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
+    def __missing__(self, word: str) -> bytes:
+        if word.isalpha() and (word.isascii() or is_normalized("NFC", word)) and word == word.lower():
+            # Composed, lower-case letters alone need only the tokenizer's model.
+            letters = word if word.isascii() else word.translate(self.letters)
+            ids = array(self.code, [t.id for t in self.model.tokenize(letters)]).tobytes()
+        else:
+            ids = self.encode(word)
+        self[word] = ids
+        return ids
+
+
 class WordCache:
     """Encodes texts with a ``tokenizers`` file, remembering the ids of words where that gives the same ids.
 
@@ -58,54 +85,29 @@ class WordCache:
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task per core
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_file(path)
-        self.model = self.tokenizer.model
-        self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-        self.code = "H" if self.dtype.itemsize == 2 else "I"
-        self.letters = _ByteLetters()
-        self.known: dict[str, bytes] = {"": b""}
+        self.known = WordIds(path)
+        self.dtype = np.dtype("<u2" if self.known.code == "H" else "<u4")
         probes = [("The cat\n\t sat", "the", "cat", "sat"), ("Ab, éß9. x", "ab", ",", "éß", "9", ".", "x"), ("it's  a-b", "it's", "a-b")]
-        self.by_word = all(self._encode([whole])[0] == b"".join(self._word_ids(parts)) for whole, *parts in probes)
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, dtype=self.dtype).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def _word_ids(self, words: list[str]) -> list[bytes]:
-        """Ids of words; those of composed, lower-case letters alone go straight to the tokenizer's model."""
-        out = [b""] * len(words)
-        other = []
-        for i, word in enumerate(words):
-            if word.isalpha() and (word.isascii() or is_normalized("NFC", word)) and word == word.lower():
-                out[i] = array(self.code, [t.id for t in self.model.tokenize(word if word.isascii() else word.translate(self.letters))]).tobytes()
-            else:
-                other.append(i)
-        for i, ids in zip(other, self._encode([words[i] for i in other]), strict=True):
-            out[i] = ids
-        return out
+        self.by_word = all(self.known.encode(whole) == b"".join(map(self.known.__getitem__, parts)) for whole, *parts in probes)
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text as bytes; null is empty."""
-        texts = [t or "" for t in texts]
         if not self.by_word:
-            return self._encode(texts)
-        split = []
+            return [self.known.encode(t or "") for t in texts]
+        if len(self.known) > CACHED_WORDS:
+            self.known.clear()
+            self.known[""] = b""
+        out, ids = [], self.known.__getitem__
         for text in texts:
+            text = text or ""
             low = text.lower()
             # Texts with characters that change with their place in a word, or into several, are left as they are.
             simple = len(low) == len(text) and "Σ" not in text
             text = (low if simple else text).replace("\n", " ").replace("\t", " ").replace("\r", " ")
             if simple and not _CROWDED.search(text):
                 text = text.replace(".", " . ").replace(",", " , ")
-            split.append(text.split(" "))
-        words = set().union(*split)
-        if len(self.known) + len(words) > CACHED_WORDS:
-            self.known = {"": b""}
-        known = self.known
-        new = [w for w in words if w not in known]
-        known.update(zip(new, self._word_ids(new), strict=True))
-        return [b"".join([known[w] for w in s]) for s in split]
+            out.append(b"".join(map(ids, text.split(" "))))
+        return out
 
 
 _caches: dict[str, WordCache] = {}
