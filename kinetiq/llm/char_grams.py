@@ -167,17 +167,25 @@ def temperature(scores: np.ndarray, y: np.ndarray) -> float:
     return float(choices[int(np.argmin(loss))])
 
 
-def scored_texts(texts: DataFrame, keep: list[str], score: Callable[[], Callable[[list], tuple]], names: list[str], schema: str) -> DataFrame:
-    """Apply a scorer to every text; ``score()`` is called once a task and returns a function from texts to columns."""
+def scored_texts(documents: DataFrame, text: str, keep: list[str], score: Callable[[], Callable[[list], tuple]], schema: str) -> DataFrame:
+    """The columns ``keep`` and those of ``schema`` for every text.
+
+    ``score()`` is called once a task and returns a function from texts to columns.
+    """
+    names = [column.split()[0] for column in schema.split(", ")]
+    if text in keep:
+        texts = documents.select(*keep)
+    else:
+        text, texts = "_text", documents.select(*keep, F.col(text).alias("_text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scorer = score()
-        for batch in blocks(batches, "_text"):
-            values = scorer(batch.column("_text").to_pylist())
+        for batch in blocks(batches, text):
+            values = scorer(batch.column(text).to_pylist())
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in keep), *map(pa.array, values)], [*keep, *names])
 
-    kept = ", ".join(f"`{c}` {texts.schema[c].dataType.simpleString()}" for c in keep)
-    return texts.select(*keep, F.col("_text")).mapInArrow(run, f"{kept}, {schema}" if keep else schema)
+    kept = [f"`{c}` {documents.schema[c].dataType.simpleString()}" for c in keep]
+    return texts.mapInArrow(run, ", ".join([*kept, schema]))
 
 
 def fit_on_sample(sample: DataFrame, example: Callable, classes: int, features: int, calibrate: bool = False, **settings) -> tuple[np.ndarray, float]:

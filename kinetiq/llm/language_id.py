@@ -91,6 +91,4 @@ def language(documents: DataFrame, model: LanguageModel, keep: tuple[str, ...] =
 
         return score
 
-    return scored_texts(
-        documents.select(*keep, F.col(text).alias("_text")), list(keep), scorer, ["lang_pred", "score"], "lang_pred string, score double"
-    )
+    return scored_texts(documents, text, list(keep), scorer, "lang_pred string, score double")

@@ -9,6 +9,8 @@ from kinetiq.session import fresh_dir
 
 #: Bits of the broadcast key filter: 2 MB, whatever the number of keys.
 FILTER_BITS = 1 << 24
+#: Bytes of one Arrow batch. Spark's default of 64 MB is much for tasks that hold several batches of text at once.
+BATCH_BYTES = 8 << 20
 _SLOT = 1 << 15  # bits in one value of bitmap_construct_agg
 
 
@@ -16,8 +18,11 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` as Parquet in the cluster's shared folder and read it back.
 
     Later stages then start from files, so a lost executor costs only its own
-    running tasks and no stage before this one runs twice.
+    running tasks and no stage before this one runs twice. Also limits the
+    session's Arrow batches to ``BATCH_BYTES``, which bounds the memory of the
+    operators' Python workers.
     """
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
     path = fresh_dir(df.sparkSession, purpose)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -87,4 +87,4 @@ def toxicity(documents: DataFrame, model: ToxicityModel, keep: tuple[str, ...] =
 
         return score
 
-    return scored_texts(documents.select(*keep, F.col(text).alias("_text")), list(keep), scorer, ["score"], "score double")
+    return scored_texts(documents, text, list(keep), scorer, "score double")

@@ -4,7 +4,7 @@ Texts arrive as Arrow batches and are read as UTF-8 bytes. A table of 256
 flags says which bytes belong to words, so a batch of texts is split and
 hashed with a few array operations and no loop over words. Equal words have
 equal hashes on every machine; different words collide with a chance of about
-2**-56 per pair. Work is cut into blocks of about a megabyte of text, so memory
+2**-56 per pair. Work is cut into blocks of half a megabyte of text, so memory
 does not depend on Arrow's batch size; one text is never cut.
 """
 
@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 19
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -53,7 +53,7 @@ def _power(which: str, n: int) -> np.ndarray:
         have = np.full(n, factor, dtype=np.uint64)
         have[0] = 1
         have = np.multiply.accumulate(have)
-        if n <= 4 * BLOCK_BYTES:  # a very long text's table is not kept
+        if n <= 2 * BLOCK_BYTES:  # a very long text's table is not kept
             _powers[which] = have
     return have[:n]
 
