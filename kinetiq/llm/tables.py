@@ -9,8 +9,8 @@ from kinetiq.session import fresh_dir
 
 #: Bits of the broadcast key filter: 2 MB, whatever the number of keys.
 FILTER_BITS = 1 << 24
-#: Bytes of one Arrow batch. Spark's default of 64 MB is much for tasks that hold several batches of text at once.
-BATCH_BYTES = 8 << 20
+#: Bytes of one Arrow batch; Spark's default of 64 MB is much for tasks that hold several batches of text at once.
+BATCH_BYTES = 1 << 20
 _SLOT = 1 << 15  # bits in one value of bitmap_construct_agg
 
 
