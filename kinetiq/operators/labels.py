@@ -12,10 +12,6 @@ from pyspark.sql import functions as F
 
 from kinetiq.operators.ranking import ordered_index
 
-# A classifier has one output per class, so the mapping lives on the driver.
-# A label column with more distinct values than this is free text, not classes.
-MAX_CLASSES = 10_000
-
 
 def activity_counts(windows: DataFrame, key: str = "activity", valid_col: str = "valid") -> DataFrame:
     """Per stored activity value (null is a group): all rows and usable rows."""
@@ -45,11 +41,12 @@ def label_index(valid_windows: DataFrame, key: str = "activity") -> DataFrame:
 
 
 def class_labels(index: DataFrame, key: str = "activity") -> list[str]:
-    """The class names in index order (position i names class i)."""
-    rows = index.where(F.col("label").isNotNull()).orderBy("label").select(key).limit(MAX_CLASSES + 1).collect()
-    if len(rows) > MAX_CLASSES:
-        raise ValueError(f"more than {MAX_CLASSES} distinct labels; is '{key}' a label column?")
-    return [r[0] for r in rows]
+    """The class names in index order (position i names class i).
+
+    For model fits only: a classifier has one output per class, so it needs the
+    names on the driver. Reports use :func:`join_labels`.
+    """
+    return [r[0] for r in index.where(F.col("label").isNotNull()).orderBy("label").select(key).collect()]
 
 
 def indexer(labels: list[str], input_col: str = "activity", output_col: str = "label") -> StringIndexerModel:
@@ -64,6 +61,11 @@ def decoder(labels: list[str], input_col: str = "prediction", output_col: str =
     return IndexToString(inputCol=input_col, outputCol=output_col, labels=labels)
 
 
+def join_labels(rows: DataFrame, index: DataFrame, key: str = "activity") -> DataFrame:
+    """Attach ``label`` from a :func:`label_index` frame, however many labels there are."""
+    return rows.join(index.select(key, "label"), key)
+
+
 def index_labels(valid_windows: DataFrame, labels: list[str], key: str = "activity") -> DataFrame:
     """Attach ``label`` to every usable row (with class metadata for Spark ML)."""
     return indexer(labels, key, "label").transform(valid_windows)

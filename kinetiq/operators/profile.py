@@ -1,6 +1,6 @@
 """Per-feature statistics of window tables.
 
-The feature array is exploded into (position, value) pairs and aggregated by
+For means and counts the feature array is exploded into (position, value) pairs and aggregated by
 position with partial aggregation: one scan, 561 small groups per task, and
 the work spreads evenly however the keys are skewed.
 """
@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kinetiq.functions.feature_names import feature_names
+from kinetiq.operators.labels import join_labels
 
 INFINITIES = (float("inf"), float("-inf"))
 
@@ -75,9 +76,12 @@ def grouped_feature_stats(frame: DataFrame, group_cols: Sequence[str]) -> DataFr
     )
 
 
-def class_feature_stats(indexed: DataFrame, key: str = "activity") -> DataFrame:
-    """Per class and position: rows, mean and sample standard deviation."""
-    return grouped_feature_stats(indexed, ["label", key]).select(
+def class_feature_stats(valid: DataFrame, index: DataFrame, key: str = "activity") -> DataFrame:
+    """Per class and position: index, rows, mean and sample standard deviation.
+
+    ``index`` is the label index; it meets the aggregated rows only.
+    """
+    return join_labels(grouped_feature_stats(valid, [key]), index, key).select(
         "label",
         key,
         "position",
@@ -118,14 +122,18 @@ def mean_shift(reference: DataFrame, current: DataFrame, key: str = "activity")
     )
 
 
-def quartiles(frame: DataFrame, accuracy: int = 10_000) -> DataFrame:
-    """Per position: finite values counted and approximate 25/50/75 % quantiles (actual values)."""
-    long = _long(frame, [])
-    fin = F.when(_finite(F.col("x")), F.col("x"))
-    q = long.groupBy("position").agg(
-        F.count(fin).alias("n"),
-        F.percentile_approx(fin, [0.25, 0.5, 0.75], accuracy).alias("_q"),
-    )
+def quartiles(frame: DataFrame, accuracy: int = 1_000) -> DataFrame:
+    """Per position: finite values counted and approximate 25/50/75 % quantiles (actual values).
+
+    ``frame`` has the features as columns. Each column keeps its own small
+    summary in one aggregate without groups, so no row is multiplied or sorted.
+    """
+    finite = [F.when(_finite(F.col(name)), F.col(name)) for name in feature_names()]
+    summaries = [
+        F.struct(F.lit(i).alias("position"), F.count(x).alias("n"), F.percentile_approx(x, [0.25, 0.5, 0.75], accuracy).alias("_q"))
+        for i, x in enumerate(finite, 1)
+    ]
+    q = frame.agg(F.array(*summaries).alias("columns")).select(F.inline("columns"))
     return q.select(
         "position",
         feature_name_at(F.col("position")).alias("name"),

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from kinetiq.functions.hashing import unit_hash
 from kinetiq.functions.windows import features_array
+from kinetiq.operators.labels import number_classes
 
 HOLDOUT_FRACTION = 0.3
 NUM_FOLDS = 10
@@ -52,11 +53,12 @@ def assign_fold(
 
 
 def side_balance(split: DataFrame) -> DataFrame:
-    """Per class: rows, holdout rows and the holdout share."""
-    return split.groupBy("label", "activity").agg(
+    """Per class: index, rows, holdout rows and the holdout share."""
+    counts = split.groupBy("activity").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(F.col("side") == F.lit("holdout")).alias("holdout_rows"),
-    ).select(
+    )
+    return number_classes(counts, "rows").select(
         "label",
         "activity",
         "rows",

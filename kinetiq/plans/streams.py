@@ -12,11 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kinetiq.plans.training import saved_mlp
 from kinetiq.session import fresh_dir
-from kinetiq.sources.tables import LANDING_LINES
+from kinetiq.sources.storage import is_folder
+from kinetiq.sources.tables import LANDING_LINES, table_path
 from kinetiq.streaming import landing_stream as LS
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    path = table_path(data_dir, LANDING_LINES)
+    if is_folder(spark, path):
+        return LS.landing_stream(spark, path)
+    # A file source reads folders only: the table's single file is picked out of its folder by name.
     return LS.landing_stream(spark, data_dir, f"{LANDING_LINES}.parquet")
 
 

@@ -3,8 +3,8 @@
 Models are kept in a model store under the shared job folder, keyed by a
 signature of the labelled table (path, size, modification time), so a job
 that needs "the model the training job saved" finds it, and retrains only when
-it is missing. A slot counts as present only once its completion marker is
-written, so a job lost while saving leads to retraining, not to a broken load.
+it is missing. A slot names the folder of its latest complete model, so a job
+lost while saving never leads to a broken load.
 Slots:
 
 - ``mlp``: the perceptron fitted on the training side of the holdout split;
@@ -15,6 +15,9 @@ Slots:
 
 from __future__ import annotations
 
+import hashlib
+import uuid
+
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -46,7 +49,7 @@ SEARCH_FOLDS = split.NUM_FOLDS
 
 
 # Bumped whenever the layout of stored models or search results changes.
-STORE_VERSION = "v1"
+STORE_VERSION = "v2"
 
 
 def store_path(spark: SparkSession, data_dir: str, slot: str) -> str:
@@ -55,18 +58,17 @@ def store_path(spark: SparkSession, data_dir: str, slot: str) -> str:
     return stable_dir(spark, "models", f"{STORE_VERSION}/{signature}/{slot}")
 
 
-def _mark_complete(spark: SparkSession, path: str) -> None:
-    """Record that ``path`` was written in full (a job lost mid-write leaves no marker)."""
-    spark.createDataFrame([(path,)], "path string").coalesce(1).write.mode("overwrite").text(f"{path}.complete")
-
-
-def _is_complete(spark: SparkSession, path: str) -> bool:
-    return path_exists(spark, f"{path}.complete/_SUCCESS")
+def _store_model(spark: SparkSession, model: PipelineModel, slot: str) -> None:
+    """Save into a new folder, then point the slot to it: a job lost on the way leaves the slot as it was, or empty."""
+    path = M.save(model, f"{slot}/{uuid.uuid4().hex}")
+    spark.createDataFrame([(path,)], "path string").coalesce(1).write.mode("overwrite").text(f"{slot}.current")
 
 
-def _store_model(spark: SparkSession, model: PipelineModel, path: str) -> None:
-    M.save(model, path, overwrite=True)
-    _mark_complete(spark, path)
+def _stored_model(spark: SparkSession, slot: str) -> str | None:
+    """The folder of the slot's complete model, if it has one."""
+    if not path_exists(spark, f"{slot}.current/_SUCCESS"):
+        return None
+    return spark.read.text(f"{slot}.current").first()[0]
 
 
 def _split(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str]]:
@@ -96,10 +98,10 @@ def train_mlp_model(spark: SparkSession, data_dir: str) -> tuple[PipelineModel,
 
 def saved_mlp(spark: SparkSession, data_dir: str) -> PipelineModel:
     """The stored perceptron for this labelled table, training it first if there is none."""
-    path = store_path(spark, data_dir, MLP_SLOT)
-    if not _is_complete(spark, path):
+    slot = store_path(spark, data_dir, MLP_SLOT)
+    if _stored_model(spark, slot) is None:
         train_mlp_model(spark, data_dir)
-    return M.load(path, M.MLP)
+    return M.load(_stored_model(spark, slot), M.MLP)
 
 
 def train_baseline_forest(spark: SparkSession, data_dir: str) -> tuple[PipelineModel, DataFrame, list[str]]:
@@ -111,12 +113,19 @@ def train_baseline_forest(spark: SparkSession, data_dir: str) -> tuple[PipelineM
 
 
 def saved_baseline_forest(spark: SparkSession, data_dir: str) -> tuple[PipelineModel, str]:
-    path = store_path(spark, data_dir, FOREST_BASELINE_SLOT)
-    if not _is_complete(spark, path):
+    slot = store_path(spark, data_dir, FOREST_BASELINE_SLOT)
+    if _stored_model(spark, slot) is None:
         train_baseline_forest(spark, data_dir)
+    path = _stored_model(spark, slot)
     return M.load(path, M.FOREST), path
 
 
+def _search_path(spark: SparkSession, data_dir: str, grid: list[tuning.ForestSetting], num_folds: int) -> str:
+    """Each grid and number of folds has its own place, so no job picks a winner from another job's grid."""
+    settings = hashlib.sha256(repr((grid, num_folds)).encode()).hexdigest()[:16]
+    return store_path(spark, data_dir, f"{FOREST_SEARCH_SLOT}-{settings}")
+
+
 def run_forest_search(spark: SparkSession, data_dir: str, frame: DataFrame | None = None,
                       grid: list[tuning.ForestSetting] | None = None, num_folds: int = SEARCH_FOLDS) -> DataFrame:
     """Cross-validate every grid setting on the training side; store and return the accuracies."""
@@ -124,14 +133,15 @@ def run_forest_search(spark: SparkSession, data_dir: str, frame: DataFrame | Non
         frame, _ = _split(spark, data_dir)
     folded = split.assign_fold(_train_side(frame), num_folds=num_folds)
     assembled = M.training_input(folded, extra=["fold"])
-    results = tuning.cross_validate(spark, assembled, grid or tuning.forest_grid(), num_folds, seed=M.FOREST_SEED)
-    path = store_path(spark, data_dir, FOREST_SEARCH_SLOT)
+    grid = grid or tuning.forest_grid()
+    results = tuning.cross_validate(spark, assembled, grid, num_folds, seed=M.FOREST_SEED)
+    path = _search_path(spark, data_dir, grid, num_folds)
     results.coalesce(1).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
 def saved_forest_search(spark: SparkSession, data_dir: str, frame: DataFrame | None = None) -> DataFrame:
-    path = store_path(spark, data_dir, FOREST_SEARCH_SLOT)
+    path = _search_path(spark, data_dir, tuning.forest_grid(), SEARCH_FOLDS)
     if path_exists(spark, f"{path}/_SUCCESS"):
         return spark.read.parquet(path)
     return run_forest_search(spark, data_dir, frame)
@@ -147,11 +157,11 @@ def refit_winner(spark: SparkSession, data_dir: str, frame: DataFrame, labels: l
 
 
 def saved_tuned_forest(spark: SparkSession, data_dir: str) -> PipelineModel:
-    path = store_path(spark, data_dir, FOREST_TUNED_SLOT)
-    if not _is_complete(spark, path):
+    slot = store_path(spark, data_dir, FOREST_TUNED_SLOT)
+    if _stored_model(spark, slot) is None:
         frame, labels = _split(spark, data_dir)
         refit_winner(spark, data_dir, frame, labels, saved_forest_search(spark, data_dir, frame))
-    return M.load(path, M.FOREST)
+    return M.load(_stored_model(spark, slot), M.FOREST)
 
 
 def _valid_scoring_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -402,7 +412,7 @@ def train_forest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     try:
         baseline = M.fit_forest(_train_side(frame), labels)
         _store_model(spark, baseline, store_path(spark, data_dir, FOREST_BASELINE_SLOT))
-        search = saved_forest_search(spark, data_dir, frame)
+        search = run_forest_search(spark, data_dir, frame)
         search.write.parquet(f"{out}/search")
         best, tuned = refit_winner(spark, data_dir, frame, labels, search)
         holdout = _holdout_side(frame)

@@ -68,6 +68,13 @@ def prepared_split(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[
     return split.assign_side(lab.index_labels(valid, labels)), labels
 
 
+def _labelled_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Usable labelled windows with ``side`` and their class index."""
+    valid = windows.usable(_train(spark, data_dir), TRAIN_KEY)
+    rows = split.assign_side(valid)
+    return lab.join_labels(rows, lab.label_index(valid))
+
+
 def _narrow(frame: DataFrame, *extra: str) -> DataFrame:
     return frame.select(TRAIN_KEY, "label", features_array().alias("features"), *extra)
 
@@ -110,8 +117,7 @@ def label_index(spark: SparkSession, data_dir: str) -> DataFrame:
 def index_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every usable labelled window with its class index and feature vector."""
     valid = windows.usable(_train(spark, data_dir), TRAIN_KEY)
-    labels = lab.class_labels(lab.label_index(valid))
-    return _narrow(lab.index_labels(valid, labels))
+    return _narrow(lab.join_labels(valid, lab.label_index(valid)))
 
 
 INDEX_LABELS_SQL = f"""
@@ -124,20 +130,18 @@ WHERE {_valid_sql('t.activity')}
 
 def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Usable labelled windows with ``side`` 'train' (about 70 %) or 'holdout'."""
-    frame, _ = prepared_split(spark, data_dir)
-    return _narrow(frame, "side")
+    return _narrow(_labelled_split(spark, data_dir), "side")
 
 
 def cv_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The holdout split with ``fold`` 0-9 on the training side and null on the holdout side."""
-    frame, _ = prepared_split(spark, data_dir)
-    return _narrow(split.assign_fold(frame), "side", "fold")
+    return _narrow(split.assign_fold(_labelled_split(spark, data_dir)), "side", "fold")
 
 
 def split_class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per class: usable rows, holdout rows and the holdout share of the split."""
-    frame, _ = prepared_split(spark, data_dir)
-    return split.side_balance(frame.select(TRAIN_KEY, "label", "side"))
+    valid = windows.usable(_train(spark, data_dir), TRAIN_KEY)
+    return split.side_balance(split.assign_side(valid).select(TRAIN_KEY, "side"))
 
 
 def duplicate_windows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -317,8 +321,8 @@ FEATURE_PROFILE_SQL = _profile_sql("train_windows", "activity") + " UNION ALL "
 def feature_means_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per class and feature: usable rows, mean and sample standard deviation."""
     valid = windows.usable(_train(spark, data_dir), TRAIN_KEY)
-    labels = lab.class_labels(lab.label_index(valid))
-    return profile.class_feature_stats(_narrow(lab.index_labels(valid, labels)), TRAIN_KEY)
+    narrow = valid.select(TRAIN_KEY, features_array().alias("features"))
+    return profile.class_feature_stats(narrow, lab.label_index(valid), TRAIN_KEY)
 
 
 FEATURE_MEANS_BY_CLASS_SQL = f"""
@@ -334,7 +338,7 @@ GROUP BY li.label, u.activity, fn.position, u.name
 
 def feature_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate quartiles of every feature over finite labelled values, in one pass."""
-    return profile.quartiles(_train(spark, data_dir).select(features_array().alias("features")))
+    return profile.quartiles(_train(spark, data_dir))
 
 
 def _schema_rows(frame: DataFrame) -> list[tuple[int, str, str]]:

@@ -20,6 +20,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` is a folder, as tables of several part files are."""
+    fs, jpath = _fs_and_path(spark, path)
+    return bool(fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory())
+
+
 def path_signature(spark: SparkSession, *paths: str) -> str:
     """A short digest of the paths, their sizes and modification times.
 

@@ -12,11 +12,10 @@ line`` rows in a landing folder. Three streaming jobs read them:
 Progress lives in the checkpoint folder, so a stopped job resumes where it
 left off. All three jobs write each micro-batch into its own
 ``batch=<id>`` folder with overwrite, so a batch that is run again after a
-failure replaces its own output instead of adding to it. A file line is
-stored once: a batch keeps the earliest delivery of each line and skips lines
-already stored from an earlier-or-equal delivery; readers take the earliest
-stored delivery of each line (which matters only if deliveries arrive out of
-order across batches).
+failure replaces its own output instead of adding to it. A batch keeps the
+earliest delivery of each file line and skips lines of which an earlier or
+equal delivery was seen before. Deliveries may arrive in any order: readers
+take a line's outcome, accepted or rejected, from its earliest delivery seen.
 """
 
 from __future__ import annotations
@@ -24,7 +23,8 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -38,7 +38,7 @@ from kinetiq.sources.storage import path_exists
 LANDING_SCHEMA = "file_name string, line_no bigint, received_at timestamp, line string"
 # Read with an explicit schema so the capture-date partition stays a string
 # ('unknown' included) instead of being inferred as a date.
-SEEN_SCHEMA = "file_name string, line_no bigint, received_at timestamp, batch int, capture_day string"
+SEEN_SCHEMA = "file_name string, line_no bigint, received_at timestamp, capture_day string, batch int"
 MICROS_PER_HOUR = 3_600_000_000
 
 
@@ -65,36 +65,46 @@ def capture_day(file_name: F.Column) -> F.Column:
     return F.when(segment.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), segment).otherwise(F.lit("unknown"))
 
 
-def _new_lines(spark: SparkSession, batch: DataFrame, batch_id: int, seen_path: str) -> DataFrame:
-    """This batch's earliest delivery per line, minus lines already stored from an
-    earlier-or-equal delivery.
+def _deliveries(batch: DataFrame) -> DataFrame:
+    """A batch's earliest delivery of each line, with its capture date."""
+    return landing.earliest_delivery(batch).withColumn("capture_day", capture_day(F.col("file_name")))
 
-    Stored lines are looked up in the compact seen-lines table, reading only
-    the capture-date partitions this batch touches (partition pruning), so
-    the lookup does not grow with the whole history.
-    """
-    fresh = landing.earliest_delivery(batch).withColumn("capture_day", capture_day(F.col("file_name")))
-    if not path_exists(spark, seen_path):
-        return fresh
-    days = [r[0] for r in fresh.select("capture_day").distinct().collect()]
-    stored = (
-        spark.read.schema(SEEN_SCHEMA)
-        .parquet(seen_path)
-        .where((F.col("batch") < F.lit(batch_id)) & F.col("capture_day").isin(days))
-        .select("capture_day", "file_name", "line_no", F.col("received_at").alias("_stored_at"))
-    )
-    return fresh.join(stored, ["capture_day", "file_name", "line_no"], "left").where(
-        F.col("_stored_at").isNull() | (F.col("_stored_at") > F.col("received_at"))
-    ).drop("_stored_at")
 
+def _seen_before(rows: DataFrame, seen_path: str, schema: str, part: str, batch_id: int) -> DataFrame | None:
+    """What earlier batches recorded in the partitions (by column ``part``) that ``rows`` touch.
 
-def _remember(fresh: DataFrame, seen_path: str, batch_id: int) -> None:
-    """Record this batch's lines in the seen-lines table (replacing a replayed batch's record)."""
+    Only the folders of these partitions are listed and read, so a lookup does
+    not grow with the whole history.
+    """
+    spark = rows.sparkSession
+    touched = [f"{seen_path}/{part}={r[0]}" for r in rows.select(part).distinct().collect()]
+    touched = [path for path in touched if path_exists(spark, path)]
+    if not touched:
+        return None
+    seen = spark.read.schema(schema).option("basePath", seen_path).parquet(*touched)
+    return seen.where(F.col("batch") < F.lit(batch_id))
+
+
+def _new_lines(deliveries: DataFrame, batch_id: int, seen_path: str) -> DataFrame:
+    """The deliveries of lines of which no earlier or equal delivery was seen."""
+    seen = _seen_before(deliveries, seen_path, SEEN_SCHEMA, "capture_day", batch_id)
+    if seen is None:
+        return deliveries
+    keys = ["capture_day", "file_name", "line_no"]
+    first = seen.groupBy(*keys).agg(F.min("received_at").alias("_seen_at"), F.lit(True).alias("_seen"))
+    return deliveries.join(first, keys, "left").where(
+        F.col("_seen").isNull() | (F.col("_seen_at") > F.col("received_at"))
+    ).drop("_seen_at", "_seen")
+
+
+def _remember(rows: DataFrame, seen_path: str, part: str, batch_id: int) -> None:
+    """Record this batch's lines by ``part`` and batch (a replayed batch replaces its own record)."""
     (
-        fresh.select("capture_day", "file_name", "line_no", "received_at")
+        rows.select(part, "file_name", "line_no", "received_at", F.lit(batch_id).alias("batch"))
         .write.mode("overwrite")
-        .partitionBy("capture_day")
-        .parquet(f"{seen_path}/batch={batch_id}")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(part, "batch")
+        .parquet(seen_path)
     )
 
 
@@ -102,10 +112,24 @@ def _write_batch(frame: DataFrame, path: str, batch_id: int) -> None:
     frame.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
 
 
-def earliest_stored(stored: DataFrame) -> DataFrame:
-    """One row per (file_name, line_no): the earliest stored delivery."""
-    order = Window.partitionBy("file_name", "line_no").orderBy("received_at", "batch")
-    return stored.withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") == 1).drop("_rank")
+def earliest_stored(spark: SparkSession, out_dir: str, table: str) -> DataFrame:
+    """The rows of a stream's output ``table`` that come from their line's earliest delivery seen.
+
+    That delivery counts whether its line was accepted or rejected, so a line
+    is in one output table at most, whatever order deliveries arrived in.
+    """
+    seen = spark.read.schema(SEEN_SCHEMA).parquet(f"{out_dir}/seen")
+    first = seen.groupBy(F.col("file_name").alias("_file"), F.col("line_no").alias("_line")).agg(F.min("received_at").alias("_first"))
+    rows = spark.read.parquet(f"{out_dir}/{table}")
+    same = [rows[a].eqNullSafe(first[b]) for a, b in (("file_name", "_file"), ("line_no", "_line"), ("received_at", "_first"))]
+    return rows.join(first, same[0] & same[1] & same[2], "left_semi")
+
+
+def quarantined_lines(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Lines that an ingestion or scoring stream rejected: ``file_name, line_no, received_at, reason, line``."""
+    if not path_exists(spark, f"{out_dir}/seen"):
+        return spark.createDataFrame([], "file_name string, line_no bigint, received_at timestamp, reason string, line string")
+    return earliest_stored(spark, out_dir, "quarantine").drop("batch")
 
 
 # ---------------------------------------------------------------- ingestion
@@ -117,19 +141,17 @@ def ingest_batch(spark: SparkSession, out_dir: str) -> Callable[[DataFrame, int]
     seen = f"{out_dir}/seen"
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        fresh = _new_lines(spark, batch, batch_id, seen)
-        checked = landing.check_lines(fresh).persist()
+        deliveries = _deliveries(batch).persist()
+        checked = landing.check_lines(_new_lines(deliveries, batch_id, seen)).persist()
         try:
             for kind, path, key in ((N.LABELLED, labelled, TRAIN_KEY), (N.UNLABELLED, unlabelled, SCORE_KEY)):
                 rows = checked.where(F.col("kind") == F.lit(kind))
-                parsed = landing.parsed(rows, key).join(
-                    rows.select("file_name", "line_no", "received_at"), ["file_name", "line_no"]
-                )
-                _write_batch(expand_features(parsed), path, batch_id)
+                _write_batch(expand_features(landing.parsed(rows, key, "received_at")), path, batch_id)
             _write_batch(landing.rejected(checked), quarantine, batch_id)
-            _remember(checked, seen, batch_id)
+            _remember(checked, seen, "capture_day", batch_id)
         finally:
             checked.unpersist()
+            deliveries.unpersist()
 
     return run
 
@@ -151,9 +173,8 @@ def ingested_lines(spark: SparkSession, out_dir: str) -> DataFrame:
     """All ingested lines: ``file_name, line_no, kind, key, features``, one row per file line."""
     parts = []
     for kind, key in ((N.LABELLED, TRAIN_KEY), (N.UNLABELLED, SCORE_KEY)):
-        path = f"{out_dir}/{kind}"
-        if path_exists(spark, path):
-            rows = earliest_stored(spark.read.parquet(path))
+        if path_exists(spark, f"{out_dir}/seen"):
+            rows = earliest_stored(spark, out_dir, kind)
             parts.append(
                 rows.select(
                     "file_name", "line_no", F.lit(kind).alias("kind"), F.col(key).alias("key"),
@@ -175,27 +196,26 @@ def score_batch(spark: SparkSession, model: PipelineModel, out_dir: str) -> Call
     """The micro-batch function of :func:`score_stream`; the model is loaded once per run."""
     predictions, quarantine = f"{out_dir}/predictions", f"{out_dir}/quarantine"
     seen = f"{out_dir}/seen"
-    labels = M.labels_of(model)
+    names = F.array(*[F.lit(x) for x in M.labels_of(model)])
+    classifier = M.classifier_of(model)
 
     def run(batch: DataFrame, batch_id: int) -> None:
         mine = batch.where(F.col("file_name").startswith(N.UNLABELLED_PREFIX))
-        fresh = _new_lines(spark, mine, batch_id, seen)
-        checked = landing.check_lines(fresh).persist()
+        deliveries = _deliveries(mine).persist()
+        checked = landing.check_lines(_new_lines(deliveries, batch_id, seen)).persist()
         try:
-            parsed = landing.parsed(checked, SCORE_KEY).join(
-                checked.select("file_name", "line_no", "received_at"), ["file_name", "line_no"]
-            )
-            scored = model.transform(expand_features(parsed))
-            names = F.array(*[F.lit(x) for x in labels])
+            parsed = landing.parsed(checked, SCORE_KEY, "received_at")
+            scored = classifier.transform(parsed.withColumn(M.VECTOR_COL, array_to_vector("features")))
             out = scored.select(
                 "file_name", "line_no", "received_at", SCORE_KEY, "prediction",
                 F.element_at(names, F.col("prediction").cast("int") + 1).alias("activity"),
             )
             _write_batch(out, predictions, batch_id)
             _write_batch(landing.rejected(checked), quarantine, batch_id)
-            _remember(checked, seen, batch_id)
+            _remember(checked, seen, "capture_day", batch_id)
         finally:
             checked.unpersist()
+            deliveries.unpersist()
 
     return run
 
@@ -219,16 +239,15 @@ def score_stream(
 
 def scored_lines(spark: SparkSession, out_dir: str) -> DataFrame:
     """All streamed predictions: ``file_name, line_no, measure, prediction, activity``."""
-    path = f"{out_dir}/predictions"
-    if not path_exists(spark, path):
+    if not path_exists(spark, f"{out_dir}/seen"):
         return spark.createDataFrame([], "file_name string, line_no bigint, measure string, prediction double, activity string")
-    rows = earliest_stored(spark.read.parquet(path))
+    rows = earliest_stored(spark, out_dir, "predictions")
     return rows.select("file_name", "line_no", SCORE_KEY, "prediction", "activity")
 
 
 # ---------------------------------------------------------------- hourly counts
 
-HOURLY_SEEN_SCHEMA = "file_name string, line_no bigint, received_at timestamp, batch int, hour_index bigint"
+HOURLY_SEEN_SCHEMA = "file_name string, line_no bigint, received_at timestamp, hour_index bigint, batch int"
 
 
 def _hour_index(received_at: F.Column) -> F.Column:
@@ -250,17 +269,10 @@ def hourly_batch(spark: SparkSession, out_dir: str) -> Callable[[DataFrame, int]
     def run(batch: DataFrame, batch_id: int) -> None:
         rows = batch.dropDuplicates(["file_name", "line_no", "received_at"]).withColumn(
             "hour_index", _hour_index(F.col("received_at"))
-        )
-        if path_exists(spark, seen):
-            hours = [r[0] for r in rows.select("hour_index").distinct().collect()]
-            stored = (
-                spark.read.schema(HOURLY_SEEN_SCHEMA)
-                .parquet(seen)
-                .where((F.col("batch") < F.lit(batch_id)) & F.col("hour_index").isin(hours))
-                .select("hour_index", "file_name", "line_no", "received_at")
-            )
-            rows = rows.join(stored, ["hour_index", "file_name", "line_no", "received_at"], "left_anti")
-        checked = landing.check_lines(rows).persist()
+        ).persist()
+        counted = _seen_before(rows, seen, HOURLY_SEEN_SCHEMA, "hour_index", batch_id)
+        new = rows if counted is None else rows.join(counted, ["hour_index", "file_name", "line_no", "received_at"], "left_anti")
+        checked = landing.check_lines(new).persist()
         try:
             increments = checked.groupBy("hour_index", F.coalesce("kind", F.lit("other")).alias("kind")).agg(
                 F.count(F.lit(1)).alias("lines"),
@@ -268,14 +280,10 @@ def hourly_batch(spark: SparkSession, out_dir: str) -> Callable[[DataFrame, int]
                 F.count_if(F.col("reason").isNotNull()).alias("rejected"),
             )
             _write_batch(increments, counts, batch_id)
-            (
-                checked.select("hour_index", "file_name", "line_no", "received_at")
-                .write.mode("overwrite")
-                .partitionBy("hour_index")
-                .parquet(f"{seen}/batch={batch_id}")
-            )
+            _remember(checked, seen, "hour_index", batch_id)
         finally:
             checked.unpersist()
+            rows.unpersist()
 
     return run
 

@@ -83,3 +83,8 @@ def test_late_files_dates_and_limit(spark):
         ("incoming/labelled/2026-01-01/d/a.csv", dt.date(2026, 1, 1), 78.0)
     ]
     assert deliveries.late_files(lines, 80.0).count() == 0
+
+
+@pytest.mark.parametrize("number, plain", [("0.5", True), ("0.5\n", False), ("0.5\r", False), ("0.5\r\n", False), ("-1e-3", True)])
+def test_numbers_hold_no_line_breaks(spark, number, plain):
+    assert spark.createDataFrame([(number,)], "x string").select(N.is_plain_number(F.col("x"))).first()[0] is plain

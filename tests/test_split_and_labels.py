@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kinetiq.functions.feature_names import EXPECTED_SHA256, feature_names, names_checksum
+from kinetiq.functions.windows import is_valid
 from kinetiq.operators import labels as lab
 from kinetiq.operators import split
 from kinetiq.plans import window_reports as wr
@@ -113,3 +114,12 @@ def test_vector_digest_equality_rules(spark):
 def test_split_class_shares_within_tolerance(spark, data_root, scale):
     for r in wr.split_class_balance(spark, f"{data_root}/{scale}").collect():
         assert abs(r.holdout_share - 0.3) <= max(0.03, 3 * math.sqrt(0.21 / r.rows)), r
+
+
+def test_reports_take_any_number_of_labels(spark, sf001, scratch):
+    # Made up for the test: every row is a class of its own, as with free notes in the label column.
+    row = spark.read.parquet(f"{sf001}/train_windows.parquet").where(is_valid("activity")).limit(1)
+    many = row.crossJoin(spark.range(10_001)).withColumn("activity", F.concat(F.lit("WALKING # note "), "id")).drop("id")
+    many.write.parquet(f"{scratch}/train_windows.parquet")
+    for report in (wr.index_labels, wr.holdout_split, wr.cv_folds, wr.split_class_balance):
+        assert report(spark, scratch).select("label").distinct().count() == 10_001

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from kinetiq.functions import numbers as N
 from kinetiq.operators.windows import expand_features
 from kinetiq.plans import landing_reports as lr
+from kinetiq.plans import streams
 from kinetiq.plans import training as T
 from kinetiq.sources import landing
 from kinetiq.streaming import landing_stream as LS
@@ -162,3 +163,32 @@ def test_hourly_counts_copies_across_batches_and_late_rows(spark, scratch):
     got = sorted(tuple(r) for r in LS.current_hourly_counts(spark, f"{scratch}/out").collect())
     nine, eleven = dt.datetime(2026, 3, 1, 9), dt.datetime(2026, 3, 1, 11)
     assert got == sorted([(nine, "labelled", 2, 1, 1), (nine, "other", 1, 0, 1), (eleven, "labelled", 1, 1, 0)])
+
+
+def _made_up_lines(spark, *rows):
+    """Made-up deliveries of line 1 of one labelled file: (hours after the first, text)."""
+    import datetime as dt
+
+    start = dt.datetime(2026, 1, 1, 10, 0, 0)
+    rows = [("incoming/labelled/2026-01-01/d/a.csv", 1, start + dt.timedelta(hours=h), text) for h, text in rows]
+    return spark.createDataFrame(rows, LS.LANDING_SCHEMA).coalesce(1)
+
+
+@pytest.mark.parametrize("first_is_valid", [True, False])
+def test_outcome_does_not_depend_on_arrival_order(spark, scratch, first_is_valid):
+    good = "WALKING;" + ";".join(["0.5"] * 561)
+    early, late = (good, "cut off") if first_is_valid else ("cut off", good)
+    folder = f"{scratch}/landing"
+    for part, row in enumerate([(5, late), (0, early), (9, late)]):  # the earliest delivery arrives second
+        _made_up_lines(spark, row).write.parquet(f"{folder}/p{part}")
+        stream = LS.landing_stream(spark, f"{folder}/*")
+        LS.ingest_stream(spark, stream, f"{scratch}/out", f"{scratch}/ck").awaitTermination()
+    assert LS.ingested_lines(spark, f"{scratch}/out").count() == first_is_valid
+    assert LS.quarantined_lines(spark, f"{scratch}/out").count() == (not first_is_valid)
+
+
+def test_table_of_part_files_is_streamed_like_one_file(spark, sf001, scratch):
+    lines = spark.read.parquet(f"{sf001}/landing_lines.parquet")
+    lines.repartition(3).write.parquet(f"{scratch}/landing_lines.parquet")
+    rows = lambda folder: sorted(map(tuple, streams.stream_line_counts_hourly(spark, folder).collect()))
+    assert rows(scratch) == rows(sf001) != []
