@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kinetiq.llm.char_grams import CharGrams, Distinct, document_frequencies, fit_on_sample, scored_texts
-from kinetiq.llm.tables import rows_with_keys
+from kinetiq.llm.tables import rows_with_keys, stored
 
 GRAMS = CharGrams((3, 4, 5), 18)
 #: Labelled texts of each class that the regression sees; the ratios come from all.
@@ -41,6 +41,8 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, sample_per_class: int
     marked = labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(
         F.max((F.col("toxic") == 1).cast("int")).alias("y")
     )
+    # Spark knows a written table's size before it plans the joins, and then moves the labels rather than the texts.
+    marked = stored(marked, "toxicity-labels")
     texts = documents.select("doc_id", "text")
     counts = document_frequencies(rows_with_keys(texts, marked, "doc_id"), GRAMS, 2)
     have, total = counts[:, :-1], counts[:, -1]
