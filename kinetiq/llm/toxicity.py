@@ -41,7 +41,7 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, sample_per_class: int
     marked = labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(
         F.max((F.col("toxic") == 1).cast("int")).alias("y")
     )
-    # Spark knows a written table's size before it plans the joins, and then moves the labels rather than the texts.
+    # Both joins below read them; of a written table Spark knows the size and can tell whether to broadcast it.
     marked = stored(marked, "toxicity-labels")
     texts = documents.select("doc_id", "text")
     counts = document_frequencies(rows_with_keys(texts, marked, "doc_id"), GRAMS, 2)
