@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kinetiq.functions.feature_names import NUM_FEATURES
 from kinetiq.sources.landing import LINE_KEYS
 
 MICROS_PER_HOUR = 3_600_000_000
@@ -74,3 +75,53 @@ def reject_summary(checked_lines: DataFrame) -> DataFrame:
         F.count_if(reason == F.lit("empty_key")).alias("empty_key"),
         F.count_if(reason == F.lit("bad_number")).alias("bad_number"),
     )
+
+
+#: Positions that one long holds as bits.
+_BITS = 63
+
+
+def compare_with_loaded(accepted: DataFrame, loaded: DataFrame) -> DataFrame:
+    """Per file line, whether the rows loaded from it are there once and hold its key and features.
+
+    Both tables have ``file_name, line_no, key, features``; ``accepted`` has
+    every line once. Positions at which some copy differs are combined as bits,
+    so that a line loaded very often is summed up before it is shuffled.
+    """
+    copies = loaded.groupBy(*LINE_KEYS, "key", "features").agg(F.count(F.lit(1)).alias("_copies"))
+    lines = accepted.select(*LINE_KEYS, F.col("key").alias("_key"), F.col("features").alias("_line"))
+    masks = [
+        F.expr(
+            f"aggregate(sequence({start}, {min(start + _BITS, NUM_FEATURES) - 1}), 0L, (bits, i) -> "
+            f"if(coalesce(get(features, i) = _line[i], false), bits, bits | shiftleft(1L, i - {start})))"
+        )
+        for start in range(0, NUM_FEATURES, _BITS)
+    ]
+    both = F.col("_copies").isNotNull() & F.col("_line").isNotNull()
+    compared = lines.join(copies, LINE_KEYS, "full").select(
+        *LINE_KEYS,
+        "_copies",
+        F.col("_line").isNotNull().alias("_accepted"),
+        F.when(both, F.coalesce(F.col("key") == F.col("_key"), F.lit(False))).alias("_same_key"),
+        F.when(both, F.greatest(F.coalesce(F.size("features"), F.lit(0)) - NUM_FEATURES, F.lit(0))).alias("_surplus"),
+        *[F.when(both, mask).alias(f"_mask{i}") for i, mask in enumerate(masks)],
+    )
+    differing = sum((F.bit_count(F.bit_or(f"_mask{i}")) for i in range(len(masks))), F.max("_surplus"))
+    return (
+        compared.groupBy(*LINE_KEYS)
+        .agg(
+            F.coalesce(F.sum("_copies"), F.lit(0)).alias("copies"),
+            F.bool_or("_accepted").alias("_accepted"),
+            F.bool_and("_same_key").alias("same_key"),
+            differing.cast("int").alias("differing_features"),
+        )
+        .withColumn(
+            "status",
+            F.when(F.col("copies") == 0, "missing")
+            .when(~F.col("_accepted"), "unexpected")
+            .when(~F.col("same_key") | (F.col("differing_features") > 0), "changed")
+            .when(F.col("copies") > 1, "repeated")
+            .otherwise("matched"),
+        )
+        .select(*LINE_KEYS, "status", "copies", "same_key", "differing_features")
+    )

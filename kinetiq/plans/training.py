@@ -3,8 +3,8 @@
 Models are kept in a model store under the shared job folder, keyed by a
 signature of the labelled table (path, size, modification time), so a job
 that needs "the model the training job saved" finds it, and retrains only when
-it is missing. A slot names the folder of its latest complete model, so a job
-lost while saving never leads to a broken load.
+it is missing. Every save makes a new version of its slot, so a job lost while
+saving never leads to a broken load.
 Slots:
 
 - ``mlp``: the perceptron fitted on the training side of the holdout split;
@@ -16,7 +16,6 @@ Slots:
 from __future__ import annotations
 
 import hashlib
-import uuid
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
@@ -32,11 +31,12 @@ from kinetiq.operators import split, tuning
 from kinetiq.operators.metrics import confusion_wide, error_measures, holdout_quality
 from kinetiq.operators.ranking import rank_auc
 from kinetiq.operators.windows import clean, expand_features, usable
-from kinetiq.plans.window_reports import prepared_split
+from kinetiq.plans.window_reports import prepared_split, split_windows
 from kinetiq.session import fresh_dir, stable_dir
 from kinetiq.sources import delimited, landing
-from kinetiq.sources.storage import path_exists, path_signature
+from kinetiq.sources.storage import path_signature
 from kinetiq.sources.tables import LANDING_LINES, SCORE_WINDOWS, TRAIN_WINDOWS, read_table, table_path
+from kinetiq.sources.versions import current_version, write_version
 from kinetiq.functions import numbers as N
 
 MLP_SLOT = "mlp"
@@ -49,7 +49,7 @@ SEARCH_FOLDS = split.NUM_FOLDS
 
 
 # Bumped whenever the layout of stored models or search results changes.
-STORE_VERSION = "v2"
+STORE_VERSION = "v3"
 
 
 def store_path(spark: SparkSession, data_dir: str, slot: str) -> str:
@@ -58,17 +58,17 @@ def store_path(spark: SparkSession, data_dir: str, slot: str) -> str:
     return stable_dir(spark, "models", f"{STORE_VERSION}/{signature}/{slot}")
 
 
-def _store_model(spark: SparkSession, model: PipelineModel, slot: str) -> None:
-    """Save into a new folder, then point the slot to it: a job lost on the way leaves the slot as it was, or empty."""
-    path = M.save(model, f"{slot}/{uuid.uuid4().hex}")
-    spark.createDataFrame([(path,)], "path string").coalesce(1).write.mode("overwrite").text(f"{slot}.current")
+def save_model(model: PipelineModel, path: str) -> str:
+    """Make ``model``, with its label mapping, the current one at ``path``; returns the folder that holds it."""
+    return write_version(SparkSession.active(), path, lambda folder: M.save(model, folder, overwrite=False))
 
 
-def _stored_model(spark: SparkSession, slot: str) -> str | None:
-    """The folder of the slot's complete model, if it has one."""
-    if not path_exists(spark, f"{slot}.current/_SUCCESS"):
-        return None
-    return spark.read.text(f"{slot}.current").first()[0]
+def load_model(spark: SparkSession, path: str, kind: str) -> PipelineModel:
+    """The current model at ``path``; fails if there is none or it is not of ``kind`` ('mlp' or 'forest')."""
+    folder = current_version(spark, path)
+    if folder is None:
+        raise FileNotFoundError(f"no saved model at {path}")
+    return M.load(folder, kind)
 
 
 def _split(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str]]:
@@ -92,31 +92,31 @@ def train_mlp_model(spark: SparkSession, data_dir: str) -> tuple[PipelineModel,
     """Fit the perceptron on the training side, save it to the store, return it with the split."""
     frame, labels = _split(spark, data_dir)
     model = M.fit_mlp(_train_side(frame), labels)
-    _store_model(spark, model, store_path(spark, data_dir, MLP_SLOT))
+    save_model(model, store_path(spark, data_dir, MLP_SLOT))
     return model, frame, labels
 
 
 def saved_mlp(spark: SparkSession, data_dir: str) -> PipelineModel:
     """The stored perceptron for this labelled table, training it first if there is none."""
     slot = store_path(spark, data_dir, MLP_SLOT)
-    if _stored_model(spark, slot) is None:
+    if current_version(spark, slot) is None:
         train_mlp_model(spark, data_dir)
-    return M.load(_stored_model(spark, slot), M.MLP)
+    return load_model(spark, slot, M.MLP)
 
 
 def train_baseline_forest(spark: SparkSession, data_dir: str) -> tuple[PipelineModel, DataFrame, list[str]]:
     """Fit the baseline forest on the training side and save it to the store."""
     frame, labels = _split(spark, data_dir)
     model = M.fit_forest(_train_side(frame), labels)
-    _store_model(spark, model, store_path(spark, data_dir, FOREST_BASELINE_SLOT))
+    save_model(model, store_path(spark, data_dir, FOREST_BASELINE_SLOT))
     return model, frame, labels
 
 
 def saved_baseline_forest(spark: SparkSession, data_dir: str) -> tuple[PipelineModel, str]:
     slot = store_path(spark, data_dir, FOREST_BASELINE_SLOT)
-    if _stored_model(spark, slot) is None:
+    if current_version(spark, slot) is None:
         train_baseline_forest(spark, data_dir)
-    path = _stored_model(spark, slot)
+    path = current_version(spark, slot)
     return M.load(path, M.FOREST), path
 
 
@@ -136,15 +136,12 @@ def run_forest_search(spark: SparkSession, data_dir: str, frame: DataFrame | Non
     grid = grid or tuning.forest_grid()
     results = tuning.cross_validate(spark, assembled, grid, num_folds, seed=M.FOREST_SEED)
     path = _search_path(spark, data_dir, grid, num_folds)
-    results.coalesce(1).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.parquet(write_version(spark, path, results.coalesce(1).write.parquet))
 
 
 def saved_forest_search(spark: SparkSession, data_dir: str, frame: DataFrame | None = None) -> DataFrame:
-    path = _search_path(spark, data_dir, tuning.forest_grid(), SEARCH_FOLDS)
-    if path_exists(spark, f"{path}/_SUCCESS"):
-        return spark.read.parquet(path)
-    return run_forest_search(spark, data_dir, frame)
+    found = current_version(spark, _search_path(spark, data_dir, tuning.forest_grid(), SEARCH_FOLDS))
+    return spark.read.parquet(found) if found else run_forest_search(spark, data_dir, frame)
 
 
 def refit_winner(spark: SparkSession, data_dir: str, frame: DataFrame, labels: list[str],
@@ -152,16 +149,16 @@ def refit_winner(spark: SparkSession, data_dir: str, frame: DataFrame, labels: l
     """Refit the search winner on all training rows and save it, with its label mapping."""
     best = tuning.winner(search)
     model = M.fit_forest(_train_side(frame), labels, seed=M.FOREST_SEED, **best.as_params())
-    _store_model(spark, model, store_path(spark, data_dir, FOREST_TUNED_SLOT))
+    save_model(model, store_path(spark, data_dir, FOREST_TUNED_SLOT))
     return best, model
 
 
 def saved_tuned_forest(spark: SparkSession, data_dir: str) -> PipelineModel:
     slot = store_path(spark, data_dir, FOREST_TUNED_SLOT)
-    if _stored_model(spark, slot) is None:
+    if current_version(spark, slot) is None:
         frame, labels = _split(spark, data_dir)
         refit_winner(spark, data_dir, frame, labels, saved_forest_search(spark, data_dir, frame))
-    return M.load(_stored_model(spark, slot), M.FOREST)
+    return load_model(spark, slot, M.FOREST)
 
 
 def _valid_scoring_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -224,25 +221,24 @@ def mlp_model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     return _roundtrip(spark, data_dir, saved_mlp(spark, data_dir), M.MLP)
 
 
-def train_mlp_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train the perceptron from labelled windows, save it with its label mapping, report holdout quality.
+def train_mlp(spark: SparkSession, windows: DataFrame, model_path: str, report_path: str) -> DataFrame:
+    """Train the perceptron on labelled ``windows``, save it at ``model_path`` and report its holdout quality.
 
-    Also writes, under a new job folder, the class counts with their indexes,
-    the holdout confusion matrix (rows predictions, columns true labels), the
-    row counts of the cleaning step and the report row itself.
+    ``windows`` has ``activity`` and the 561 features. Writes to the new folder
+    ``report_path`` the row counts of the cleaning step, the class counts with
+    their indexes, the holdout confusion matrix (rows predictions, columns true
+    labels) and the returned report row.
     """
-    train = read_table(spark, data_dir, TRAIN_WINDOWS)
-    out = fresh_dir(spark, "train-mlp")
-    clean(train, TRAIN_KEY).report.write.parquet(f"{out}/cleaning")
-    frame, labels = _split(spark, data_dir)
+    clean(windows, TRAIN_KEY).report.write.parquet(f"{report_path}/cleaning")
+    frame, labels = split_windows(windows)
     frame = frame.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        lab.label_index(frame.select(TRAIN_KEY)).write.parquet(f"{out}/class_counts")
+        lab.label_index(frame.select(TRAIN_KEY)).write.parquet(f"{report_path}/class_counts")
         model = M.fit_mlp(_train_side(frame), labels)
-        _store_model(spark, model, store_path(spark, data_dir, MLP_SLOT))
+        save_model(model, model_path)
         scored = model.transform(_holdout_side(frame).select("label", *feature_names())).select("label", "prediction")
         scored = scored.persist(StorageLevel.MEMORY_AND_DISK)
-        confusion_wide(scored, len(labels)).write.parquet(f"{out}/confusion_matrix")
+        confusion_wide(scored, len(labels)).write.parquet(f"{report_path}/confusion_matrix")
         sides = {r.side: r["count"] for r in frame.groupBy("side").count().collect()}
         n_train, n_holdout = int(sides.get("train", 0)), int(sides.get("holdout", 0))
         report = holdout_quality(scored).select(
@@ -252,11 +248,17 @@ def train_mlp_job(spark: SparkSession, data_dir: str) -> DataFrame:
             F.lit(len(labels)).cast("int").alias("classes"),
             "accuracy", "mse", "mae", "rmse", "r2", "explained_variance",
         )
-        report.write.parquet(f"{out}/report")
+        report.write.parquet(f"{report_path}/report")
         scored.unpersist()
     finally:
         frame.unpersist()
-    return spark.read.parquet(f"{out}/report")
+    return spark.read.parquet(f"{report_path}/report")
+
+
+def train_mlp_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train the perceptron from the labelled table, save it in the model store, report holdout quality."""
+    windows = read_table(spark, data_dir, TRAIN_WINDOWS)
+    return train_mlp(spark, windows, store_path(spark, data_dir, MLP_SLOT), fresh_dir(spark, "train-mlp"))
 
 
 def predict_mlp(spark: SparkSession, windows: DataFrame, model: PipelineModel, output_path: str,
@@ -411,7 +413,7 @@ def train_forest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     frame = frame.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         baseline = M.fit_forest(_train_side(frame), labels)
-        _store_model(spark, baseline, store_path(spark, data_dir, FOREST_BASELINE_SLOT))
+        save_model(baseline, store_path(spark, data_dir, FOREST_BASELINE_SLOT))
         search = run_forest_search(spark, data_dir, frame)
         search.write.parquet(f"{out}/search")
         best, tuned = refit_winner(spark, data_dir, frame, labels, search)

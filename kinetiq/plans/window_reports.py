@@ -61,13 +61,18 @@ def _score(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, SCORE_WINDOWS)
 
 
-def prepared_split(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str]]:
-    """Usable labelled windows in wide form with ``label`` and ``side``, and the class names."""
-    valid = windows.usable(_train(spark, data_dir), TRAIN_KEY)
+def split_windows(labelled: DataFrame) -> tuple[DataFrame, list[str]]:
+    """The usable ones of ``labelled`` windows in wide form with ``label`` and ``side``, and the class names."""
+    valid = windows.usable(labelled, TRAIN_KEY)
     labels = lab.class_labels(lab.label_index(valid))
     return split.assign_side(lab.index_labels(valid, labels)), labels
 
 
+def prepared_split(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str]]:
+    """:func:`split_windows` of the labelled table."""
+    return split_windows(_train(spark, data_dir))
+
+
 def _labelled_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Usable labelled windows with ``side`` and their class index."""
     valid = windows.usable(_train(spark, data_dir), TRAIN_KEY)

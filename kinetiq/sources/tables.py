@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 TRAIN_WINDOWS = "train_windows"
 SCORE_WINDOWS = "score_windows"
 LANDING_LINES = "landing_lines"
+LOADED_WINDOWS = "loaded_windows"
 HOLDOUT_SCORES = "holdout_scores"
 MODEL_RUNS = "model_runs"
 

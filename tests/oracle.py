@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ("train_windows", "score_windows", "landing_lines", "holdout_scores", "model_runs", "lineitem")
+TABLES = ("train_windows", "score_windows", "landing_lines", "loaded_windows", "holdout_scores", "model_runs", "lineitem")
 
 
 def duck_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:

@@ -18,6 +18,7 @@ CASES = [
     ("late_files", lr.LATE_FILES_SQL),
     ("ingest_labelled_files", lr.INGEST_LABELLED_FILES_SQL),
     ("ingest_scoring_files", lr.INGEST_SCORING_FILES_SQL),
+    ("ingest_matches_tables", lr.INGEST_MATCHES_TABLES_SQL),
     ("class_feature_drift", lr.CLASS_FEATURE_DRIFT_SQL),
 ]
 
@@ -88,3 +89,32 @@ def test_late_files_dates_and_limit(spark):
 @pytest.mark.parametrize("number, plain", [("0.5", True), ("0.5\n", False), ("0.5\r", False), ("0.5\r\n", False), ("-1e-3", True)])
 def test_numbers_hold_no_line_breaks(spark, number, plain):
     assert spark.createDataFrame([(number,)], "x string").select(N.is_plain_number(F.col("x"))).first()[0] is plain
+
+
+def test_loaded_rows_against_their_lines(spark):
+    from kinetiq.operators import deliveries
+
+    # Made-up lines and loaded rows, one case for each line number.
+    line = [0.0] + [0.5] * 560
+    accepted = [("f", n, "WALKING", line) for n in range(1, 8)]
+    loaded = [
+        ("f", 2, "WALKING", [-0.0] + line[1:]),
+        ("f", 3, "WALKING", line), ("f", 3, "WALKING", line),
+        ("f", 4, "walking", line),
+        ("f", 5, "WALKING", [1.0] + line[1:]), ("f", 5, "WALKING", line[:-1] + [float("nan")]), ("f", 5, "WALKING", line[:-1]),
+        ("f", 6, None, None),
+        ("f", 7, "WALKING", [*line, 0.5, None]),
+        ("f", 8, "WALKING", line),
+    ]
+    schema = "file_name string, line_no bigint, key string, features array<double>"
+    found = deliveries.compare_with_loaded(spark.createDataFrame(accepted, schema), spark.createDataFrame(loaded, schema))
+    assert sorted(tuple(r)[1:] for r in found.collect()) == [
+        (1, "missing", 0, None, None),
+        (2, "matched", 1, True, 0),
+        (3, "repeated", 2, True, 0),
+        (4, "changed", 1, False, 0),
+        (5, "changed", 3, True, 2),
+        (6, "changed", 1, False, 561),
+        (7, "changed", 1, True, 2),
+        (8, "unexpected", 1, None, None),
+    ]
