@@ -126,17 +126,23 @@ def _search_path(spark: SparkSession, data_dir: str, grid: list[tuning.ForestSet
     return store_path(spark, data_dir, f"{FOREST_SEARCH_SLOT}-{settings}")
 
 
+def search_forest(frame: DataFrame, path: str, grid: list[tuning.ForestSetting] | None = None,
+                  num_folds: int = SEARCH_FOLDS) -> DataFrame:
+    """Cross-validate every grid setting on the training side of ``frame``; save the accuracies at ``path`` and return them."""
+    spark = frame.sparkSession
+    folded = split.assign_fold(_train_side(frame), num_folds=num_folds)
+    assembled = M.training_input(folded, extra=["fold"])
+    results = tuning.cross_validate(spark, assembled, grid or tuning.forest_grid(), num_folds, seed=M.FOREST_SEED)
+    return spark.read.parquet(write_version(spark, path, results.coalesce(1).write.parquet))
+
+
 def run_forest_search(spark: SparkSession, data_dir: str, frame: DataFrame | None = None,
                       grid: list[tuning.ForestSetting] | None = None, num_folds: int = SEARCH_FOLDS) -> DataFrame:
-    """Cross-validate every grid setting on the training side; store and return the accuracies."""
+    """Search on the labelled table and keep the accuracies in the model store."""
     if frame is None:
         frame, _ = _split(spark, data_dir)
-    folded = split.assign_fold(_train_side(frame), num_folds=num_folds)
-    assembled = M.training_input(folded, extra=["fold"])
     grid = grid or tuning.forest_grid()
-    results = tuning.cross_validate(spark, assembled, grid, num_folds, seed=M.FOREST_SEED)
-    path = _search_path(spark, data_dir, grid, num_folds)
-    return spark.read.parquet(write_version(spark, path, results.coalesce(1).write.parquet))
+    return search_forest(frame, _search_path(spark, data_dir, grid, num_folds), grid, num_folds)
 
 
 def saved_forest_search(spark: SparkSession, data_dir: str, frame: DataFrame | None = None) -> DataFrame:
@@ -144,12 +150,12 @@ def saved_forest_search(spark: SparkSession, data_dir: str, frame: DataFrame | N
     return spark.read.parquet(found) if found else run_forest_search(spark, data_dir, frame)
 
 
-def refit_winner(spark: SparkSession, data_dir: str, frame: DataFrame, labels: list[str],
-                 search: DataFrame) -> tuple[tuning.ForestSetting, PipelineModel]:
-    """Refit the search winner on all training rows and save it, with its label mapping."""
+def refit_winner(frame: DataFrame, labels: list[str], search: DataFrame,
+                 path: str) -> tuple[tuning.ForestSetting, PipelineModel]:
+    """Refit the search winner on all training rows and save it at ``path``, with its label mapping."""
     best = tuning.winner(search)
     model = M.fit_forest(_train_side(frame), labels, seed=M.FOREST_SEED, **best.as_params())
-    save_model(model, store_path(spark, data_dir, FOREST_TUNED_SLOT))
+    save_model(model, path)
     return best, model
 
 
@@ -157,7 +163,7 @@ def saved_tuned_forest(spark: SparkSession, data_dir: str) -> PipelineModel:
     slot = store_path(spark, data_dir, FOREST_TUNED_SLOT)
     if current_version(spark, slot) is None:
         frame, labels = _split(spark, data_dir)
-        refit_winner(spark, data_dir, frame, labels, saved_forest_search(spark, data_dir, frame))
+        refit_winner(frame, labels, saved_forest_search(spark, data_dir, frame), slot)
     return load_model(spark, slot, M.FOREST)
 
 
@@ -366,7 +372,7 @@ def best_forest_params(spark: SparkSession, data_dir: str) -> DataFrame:
     """The search winner refitted on all training rows (and saved), with its holdout accuracy."""
     frame, labels = _split(spark, data_dir)
     search = saved_forest_search(spark, data_dir, frame)
-    best, model = refit_winner(spark, data_dir, frame, labels, search)
+    best, model = refit_winner(frame, labels, search, store_path(spark, data_dir, FOREST_TUNED_SLOT))
     mean = search.where(
         (F.col("max_bins") == best.max_bins) & (F.col("max_depth") == best.max_depth)
         & (F.col("num_trees") == best.num_trees) & (F.col("impurity") == best.impurity)
@@ -400,41 +406,55 @@ def _forest_report(name: str, setting: tuning.ForestSetting, model: PipelineMode
     return row.join(auc, "model", "left")
 
 
-def train_forest_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train the baseline forest, tune by cross-validated grid search, save the winner, compare both.
+def train_forest(spark: SparkSession, windows: DataFrame, model_path: str, baseline_path: str, search_path: str,
+                 report_path: str) -> DataFrame:
+    """Train the baseline forest on labelled ``windows``, tune it by cross-validated grid search and compare both.
 
-    Writes the cleaning counts and the comparison under a new job folder; the
-    baseline, the search accuracies and the tuned model stay in the model store.
+    Saves the tuned and the baseline model and the accuracy of every grid
+    setting at their paths. Writes to the new folder ``report_path`` the row
+    counts of the cleaning step and the returned comparison on the holdout.
     """
-    train = read_table(spark, data_dir, TRAIN_WINDOWS)
-    out = fresh_dir(spark, "train-forest")
-    clean(train, TRAIN_KEY).report.write.parquet(f"{out}/cleaning")
-    frame, labels = _split(spark, data_dir)
+    clean(windows, TRAIN_KEY).report.write.parquet(f"{report_path}/cleaning")
+    frame, labels = split_windows(windows)
     frame = frame.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         baseline = M.fit_forest(_train_side(frame), labels)
-        save_model(baseline, store_path(spark, data_dir, FOREST_BASELINE_SLOT))
-        search = run_forest_search(spark, data_dir, frame)
-        search.write.parquet(f"{out}/search")
-        best, tuned = refit_winner(spark, data_dir, frame, labels, search)
+        save_model(baseline, baseline_path)
+        best, tuned = refit_winner(frame, labels, search_forest(frame, search_path), model_path)
         holdout = _holdout_side(frame)
         base_setting = tuning.ForestSetting(32, M.FOREST_DEPTH, M.FOREST_TREES, M.FOREST_IMPURITY)
         report = _forest_report("baseline", base_setting, baseline, holdout).unionByName(
             _forest_report("tuned", best, tuned, holdout)
         )
-        report.write.parquet(f"{out}/comparison")
+        report.write.parquet(f"{report_path}/comparison")
     finally:
         frame.unpersist()
-    return spark.read.parquet(f"{out}/comparison")
+    return spark.read.parquet(f"{report_path}/comparison")
+
+
+def train_forest_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train, tune and compare forests on the labelled table; the models and the search go to the model store."""
+    return train_forest(
+        spark,
+        read_table(spark, data_dir, TRAIN_WINDOWS),
+        store_path(spark, data_dir, FOREST_TUNED_SLOT),
+        store_path(spark, data_dir, FOREST_BASELINE_SLOT),
+        _search_path(spark, data_dir, tuning.forest_grid(), SEARCH_FOLDS),
+        fresh_dir(spark, "train-forest"),
+    )
+
+
+def predict_forest(windows: DataFrame, model: PipelineModel) -> DataFrame:
+    """Classify usable windows with a saved forest: key, class index and class name."""
+    M.require_kind(model, M.FOREST)
+    return M.score(model, usable(windows, SCORE_KEY), [SCORE_KEY]).select(SCORE_KEY, "prediction", "activity")
 
 
 def predict_forest_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score usable windows with the saved tuned forest: key, class index and class name.
+    """Classify the windows to score with the saved tuned forest.
 
     The counts of kept and dropped windows are written under a new job folder.
     """
-    model = saved_tuned_forest(spark, data_dir)
-    M.require_kind(model, M.FOREST)
     windows = read_table(spark, data_dir, SCORE_WINDOWS)
     clean(windows, SCORE_KEY).report.write.parquet(f"{fresh_dir(spark, 'predict-forest')}/cleaning")
-    return M.score(model, usable(windows, SCORE_KEY), [SCORE_KEY]).select(SCORE_KEY, "prediction", "activity")
+    return predict_forest(windows, saved_tuned_forest(spark, data_dir))
