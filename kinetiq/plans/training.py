@@ -233,7 +233,8 @@ def train_mlp(spark: SparkSession, windows: DataFrame, model_path: str, report_p
     ``windows`` has ``activity`` and the 561 features. Writes to the new folder
     ``report_path`` the row counts of the cleaning step, the class counts with
     their indexes, the holdout confusion matrix (rows predictions, columns true
-    labels) and the returned report row.
+    labels; also as counts per pair, which suit many classes) and the returned
+    report row.
     """
     clean(windows, TRAIN_KEY).report.write.parquet(f"{report_path}/cleaning")
     frame, labels = split_windows(windows)
@@ -244,6 +245,7 @@ def train_mlp(spark: SparkSession, windows: DataFrame, model_path: str, report_p
         save_model(model, model_path)
         scored = model.transform(_holdout_side(frame).select("label", *feature_names())).select("label", "prediction")
         scored = scored.persist(StorageLevel.MEMORY_AND_DISK)
+        scored.groupBy("prediction", "label").count().write.parquet(f"{report_path}/confusion_counts")
         confusion_wide(scored, len(labels)).write.parquet(f"{report_path}/confusion_matrix")
         sides = {r.side: r["count"] for r in frame.groupBy("side").count().collect()}
         n_train, n_holdout = int(sides.get("train", 0)), int(sides.get("holdout", 0))

@@ -104,3 +104,12 @@ def test_delivered_copies_of_holdout_windows_do_not_train(spark, sf001, scratch)
     current, candidate = R.retrain_mlp(train, holdout, holdout, path).collect()
     assert candidate.train_rows == current.train_rows
     assert (current_version(spark, path) != first) == candidate.kept
+
+
+def test_training_report_counts_every_holdout_row(spark, sf001, scratch):
+    windows = read_table(spark, sf001, "train_windows")
+    job = T.train_mlp(spark, windows, f"{scratch}/model", f"{scratch}/report").first()
+    pairs = spark.read.parquet(f"{scratch}/report/confusion_counts").collect()
+    assert sum(r["count"] for r in pairs) == job.n_holdout
+    assert sum(r["count"] for r in pairs if r.prediction == r.label) == pytest.approx(job.accuracy * job.n_holdout)
+    assert len(M.labels_of(T.load_model(spark, f"{scratch}/model", M.MLP))) == job.classes
