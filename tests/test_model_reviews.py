@@ -113,3 +113,8 @@ def test_training_report_counts_every_holdout_row(spark, sf001, scratch):
     assert sum(r["count"] for r in pairs) == job.n_holdout
     assert sum(r["count"] for r in pairs if r.prediction == r.label) == pytest.approx(job.accuracy * job.n_holdout)
     assert len(M.labels_of(T.load_model(spark, f"{scratch}/model", M.MLP))) == job.classes
+
+
+def test_perceptron_learns_the_larger_table(spark, data_root):
+    job = T.train_mlp_job(spark, f"{data_root}/sf0.1").first()
+    assert job.n_valid >= 500 and job.accuracy > 0.5
