@@ -2,10 +2,9 @@
 
 Reports that group by the 561-value feature vector count (key, vector) pairs
 with partial aggregation, so a vector or key that holds a large share of the
-rows is combined on the map side before any shuffle. Where only a few groups
-are reported (repeats, conflicts, per-key distinct counts), groups are found
-on a 128-bit digest of the vector, so the shuffles carry a few bytes per row;
-the vectors of reported groups are fetched afterwards.
+rows is combined on the map side before any shuffle. Where vectors only need
+telling apart (conflicts, per-key distinct counts), a 128-bit digest stands in
+for them, so the shuffles carry a few bytes per row.
 """
 
 from __future__ import annotations
@@ -23,59 +22,29 @@ def copies(frame: DataFrame, key: str) -> DataFrame:
     return frame.groupBy(key, "features").agg(F.count(F.lit(1)).alias("copies"))
 
 
-def _fetch_vectors(tagged: DataFrame, groups: DataFrame, keys: list[str]) -> DataFrame:
-    """One feature vector per flagged group: only rows of flagged groups are moved.
-
-    ``tagged`` and ``groups`` share the columns ``keys`` (null keys match null
-    keys); the join can be broadcast by adaptive execution when few groups
-    are flagged.
-    """
-    flagged = groups.select(*[F.col(k).alias(f"_g{i}") for i, k in enumerate(keys)])
-    cond = None
-    for i, k in enumerate(keys):
-        c = tagged[k].eqNullSafe(flagged[f"_g{i}"])
-        cond = c if cond is None else cond & c
-    rows = tagged.join(flagged, cond, "left_semi")
-    return rows.groupBy(*keys).agg(F.first("features").alias("features"))
-
-
 def repeated_copies(frame: DataFrame, key: str) -> DataFrame:
-    """Groups of copies with more than one row.
-
-    Groups are counted by (key, 128-bit vector digest), so the first shuffle
-    carries a few bytes per row; the vectors of repeated groups are fetched
-    afterwards.
-    """
-    tagged = frame.select(F.col(key), "features", vector_digest("features").alias("_digest"))
-    repeated = (
-        tagged.groupBy(key, "_digest").agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > F.lit(1))
-    )
-    vectors = _fetch_vectors(tagged, repeated.select(key, "_digest"), [key, "_digest"])
-    r = repeated.alias("r")
-    v = vectors.alias("v")
-    joined = r.join(v, F.col(f"r.{key}").eqNullSafe(F.col(f"v.{key}")) & (F.col("r._digest") == F.col("v._digest")))
-    return joined.select(F.col(f"r.{key}").alias(key), F.col("v.features").alias("features"), F.col("r.copies"))
+    """Groups of copies with more than one row."""
+    return copies(frame, key).where(F.col("copies") > F.lit(1))
 
 
 def conflicting_labels(valid: DataFrame, key: str = "activity") -> DataFrame:
     """Feature vectors that carry at least two distinct label strings.
 
-    Conflicts are found on 128-bit vector digests; only the vectors of
-    conflicting groups are fetched.
+    The smallest and the largest label hash of every vector's digest tell
+    whether labels differ, so the first shuffle carries a few numbers per row.
+    Only rows of such vectors are then counted by label and vector, which also
+    undoes any collision of digests.
     """
     tagged = valid.select(F.col(key), "features", vector_digest("features").alias("_digest"))
-    pairs = tagged.groupBy("_digest", key).agg(F.count(F.lit(1)).alias("_n"))
-    conflicts = (
-        pairs.groupBy("_digest")
-        .agg(
-            F.array_sort(F.collect_list(key)).alias("activities"),
-            F.sum("_n").alias("rows"),
-            F.count(F.lit(1)).alias("_labels"),
-        )
-        .where(F.col("_labels") >= F.lit(2))
+    label = F.xxhash64(key)
+    differing = tagged.groupBy("_digest").agg(F.min(label).alias("_low"), F.max(label).alias("_high"))
+    flagged = differing.where(F.col("_low") < F.col("_high")).select("_digest")
+    return (
+        copies(tagged.join(flagged, "_digest", "left_semi"), key)
+        .groupBy("features")
+        .agg(F.array_sort(F.collect_list(key)).alias("activities"), F.sum("copies").alias("rows"))
+        .where(F.size("activities") >= F.lit(2))
     )
-    vectors = _fetch_vectors(tagged, conflicts.select("_digest"), ["_digest"])
-    return conflicts.join(vectors, "_digest").select("features", "activities", "rows")
 
 
 def key_repeats(frame: DataFrame, key: str = "measure") -> DataFrame:
