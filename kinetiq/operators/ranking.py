@@ -1,12 +1,12 @@
 """Area under the ROC curve from ranked scores, exact or binned, per group.
 
 The area is the chance that a random positive scores above a random negative,
-ties counting one half. It is computed from counts per distinct score, so
-repeated scores collapse before any shuffle, and the running count of lower
-negatives is built in two levels: score ranges (from approximate quantiles of
-each group's distinct scores) and positions within a range. A group that holds
-most of the rows is thereby spread over many tasks instead of one sorted
-partition.
+ties counting one half. The exact area is computed from counts per distinct
+score, so repeated scores collapse before any shuffle, and the running count of
+lower negatives is built in two levels: score ranges (from approximate
+quantiles of each group's distinct scores) and positions within a range. A
+group that holds most of the rows is thereby spread over many tasks instead of
+one sorted partition. The binned area only needs counts per score range.
 """
 
 from __future__ import annotations
@@ -19,27 +19,28 @@ from pyspark.sql import functions as F
 from kinetiq.session import ensure_checkpoint_dir
 
 DEFAULT_BUCKETS = 256
+#: Range bounds of all groups together that may be broadcast: 8 MB.
+BROADCAST_BOUNDS = 1 << 20
 
 
-def _points(df: DataFrame, groups: list[str], score: str, positive: str) -> DataFrame:
-    return df.groupBy(*groups, F.col(score).alias("_score")).agg(
-        F.sum(F.when(F.col(positive), 1).otherwise(0)).cast("long").alias("_pos"),
-        F.sum(F.when(F.col(positive), 0).otherwise(1)).cast("long").alias("_neg"),
-    )
-
-
-def _bucketed(points: DataFrame, groups: list[str], buckets: int) -> DataFrame:
+def _bucketed(rows: DataFrame, groups: list[str], buckets: int) -> DataFrame:
+    """Add ``_bucket``, the range of the group's approximate quantiles that ``_score`` lies in."""
     fractions = [i / buckets for i in range(1, buckets)]
-    bounds = points.groupBy(*groups).agg(
+    bounds = rows.groupBy(*groups).agg(
         F.percentile_approx("_score", fractions, 10 * buckets).alias("_bounds")
+    ).checkpoint(eager=True)
+    if bounds.count() * buckets <= BROADCAST_BOUNDS:
+        bounds = F.broadcast(bounds)
+    # A binary search for the number of bounds below the score.
+    steps = ", ".join(str(1 << i) for i in reversed(range(buckets.bit_length())))
+    below = F.expr(
+        f"aggregate(array({steps}), 0, (at, step) -> if(coalesce(get(_bounds, at + step - 1) < _score, false), at + step, at))"
     )
-    return points.join(bounds, on=groups, how="inner").select(
-        *groups,
-        "_score",
-        "_pos",
-        "_neg",
-        F.size(F.filter("_bounds", lambda b: b < F.col("_score"))).alias("_bucket"),
-    )
+    return rows.join(bounds, on=groups, how="inner").withColumn("_bucket", below).drop("_bounds")
+
+
+def _totals(rows: DataFrame, keys: list[str]) -> DataFrame:
+    return rows.groupBy(*keys).agg(F.sum("_pos").alias("_pos"), F.sum("_neg").alias("_neg"))
 
 
 def _finish(contrib: DataFrame, groups: list[str]) -> DataFrame:
@@ -71,18 +72,20 @@ def rank_auc(
 
     ``positive_col`` is a boolean column. With ``exact=False`` the curve is
     reduced to about ``buckets`` points and pairs inside one point count one
-    half, which is the binned estimate for very large inputs.
+    half, which is the binned estimate for very large inputs: rows are counted
+    per range on the map side and never shuffled by score.
     """
     groups = list(group_cols)
     ensure_checkpoint_dir(df.sparkSession)
-    # The per-score counts feed three branches (range bounds, range totals,
-    # positions in a range); checkpointing them means the scored table is
-    # scanned and shuffled once.
-    points = _points(df, groups, score_col, positive_col).checkpoint(eager=True)
-    pts = _bucketed(points, groups, buckets)
-    per_bucket = pts.groupBy(*groups, "_bucket").agg(
-        F.sum("_pos").alias("_bpos"), F.sum("_neg").alias("_bneg")
-    )
+    positive = F.coalesce(F.col(positive_col), F.lit(False)).cast("long")
+    rows = df.select(*groups, F.col(score_col).alias("_score"), positive.alias("_pos"), (F.lit(1) - positive).alias("_neg"))
+    if exact:
+        # The per-score counts feed three branches (range bounds, range totals,
+        # positions in a range); checkpointing them means the scored table is
+        # scanned and shuffled once.
+        rows = _totals(rows, [*groups, "_score"]).checkpoint(eager=True)
+    pts = _bucketed(rows, groups, buckets)
+    per_bucket = _totals(pts, [*groups, "_bucket"]).withColumnsRenamed({"_pos": "_bpos", "_neg": "_bneg"})
     before = Window.partitionBy(*groups).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     per_bucket = per_bucket.withColumn(
         "_neg_before", F.coalesce(F.sum("_bneg").over(before), F.lit(0))
