@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kinetiq.functions.feature_names import NUM_FEATURES
-from kinetiq.sources.landing import LINE_KEYS
+from kinetiq.sources.landing import LINE_KEYS, ROW_KEYS
 
 MICROS_PER_HOUR = 3_600_000_000
 MICROS_PER_DAY = 86_400_000_000
@@ -16,25 +16,29 @@ def redeliveries(lines: DataFrame) -> DataFrame:
     """Per file: most deliveries of one line, repeated rows, whether copies agree, first/last arrival.
 
     Only files delivered more than once or holding doubly recorded rows are
-    returned. Line texts are compared by their SHA-256 digest, so the shuffles
-    carry 32 bytes per row instead of the whole line (a collision between
+    returned. Line texts are compared by two 64-bit hashes, so the shuffles
+    carry 16 bytes per row instead of the whole line (a collision between
     different texts is vanishingly unlikely).
     """
-    distinct_rows = lines.groupBy(
-        "file_name", "line_no", "received_at", F.sha2(F.col("line"), 256).alias("_text")
-    ).agg(F.count(F.lit(1)).alias("_n"))
-    per_line = distinct_rows.groupBy(*LINE_KEYS).agg(
-        F.count_distinct("received_at").alias("_arrivals"),
-        F.count_distinct("_text").alias("_texts"),
-        F.sum("_n").alias("_rows"),
-        F.count(F.lit(1)).alias("_distinct"),
+    hashes = {"_a": F.xxhash64("line"), "_b": F.xxhash64(F.lit("again"), "line")}
+    distinct_rows = lines.select(*ROW_KEYS, *[h.alias(n) for n, h in hashes.items()]).groupBy(*ROW_KEYS, *hashes).count()
+    lowest, highest = [F.min(n).alias(f"{n}_low") for n in hashes], [F.max(n).alias(f"{n}_high") for n in hashes]
+    per_arrival = distinct_rows.groupBy(*ROW_KEYS).agg(
+        F.sum("count").alias("_rows"), F.count(F.lit(1)).alias("_distinct"), *lowest, *highest
+    )
+    same = [F.min(f"{n}_low") == F.max(f"{n}_high") for n in hashes]
+    per_line = per_arrival.groupBy(*LINE_KEYS).agg(
+        F.count(F.lit(1)).alias("_arrivals"),
+        (same[0] & same[1]).alias("_same"),
+        F.sum("_rows").alias("_rows"),
+        F.sum("_distinct").alias("_distinct"),
         F.min("received_at").alias("_first"),
         F.max("received_at").alias("_last"),
     )
     per_file = per_line.groupBy("file_name").agg(
         F.max("_arrivals").cast("long").alias("deliveries"),
         (F.sum("_rows") - F.sum("_distinct")).cast("long").alias("repeated_rows"),
-        (F.max("_texts") <= F.lit(1)).alias("same_text"),
+        F.bool_and("_same").alias("same_text"),
         F.min("_first").alias("first_received"),
         F.max("_last").alias("last_received"),
     )

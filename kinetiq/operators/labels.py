@@ -23,15 +23,10 @@ def activity_counts(windows: DataFrame, key: str = "activity", valid_col: str =
 
 def number_classes(counts: DataFrame, count_col: str, key: str = "activity") -> DataFrame:
     """Add ``label``: 0 for the largest ``count_col``, ties by ``key`` ascending;
-    null where the count is 0.
-
-    Only values with usable rows are numbered, so the ranking window spans the
-    classes (a model-sized set), not every stored label string.
+    null where the count is 0 (such values come last, so they take no number).
     """
-    has_rows = F.col(count_col) > F.lit(0)
-    numbered = ordered_index(counts.where(has_rows), [F.desc(count_col), F.asc(key)], "label")
-    numbered = numbered.withColumn("label", F.col("label").cast("double"))
-    return numbered.unionByName(counts.where(~has_rows).withColumn("label", F.lit(None).cast("double")))
+    numbered = ordered_index(counts, [F.desc(count_col), F.asc(key)], "label")
+    return numbered.withColumn("label", F.when(F.col(count_col) > F.lit(0), F.col("label").cast("double")))
 
 
 def label_index(valid_windows: DataFrame, key: str = "activity") -> DataFrame:
