@@ -34,19 +34,6 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def balanced_sql(op: str, terms: Sequence[str]) -> str:
-    """SQL text combining ``terms`` with the binary operator ``op`` in a balanced tree."""
-    items = [f"({t})" for t in terms]
-    if not items:
-        raise ValueError("no terms to combine")
-    while len(items) > 1:
-        nxt = [f"({items[i]} {op} {items[i + 1]})" for i in range(0, len(items) - 1, 2)]
-        if len(items) % 2:
-            nxt.append(items[-1])
-        items = nxt
-    return items[0]
-
-
 # Wide expressions are built as SQL text and parsed once in the JVM: one call
 # instead of thousands of Column round trips from Python.
 
