@@ -39,3 +39,30 @@ def test_exact_roc_scans_scores_once(spark, sf001):
     df.collect()
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert plan.count("FileScan parquet") == 0
+
+
+def _plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_repeated_windows_take_one_scan_and_no_sort(spark, sf001):
+    plan = _plan(wr.duplicate_windows(spark, sf001))
+    assert plan.count("FileScan parquet") == 1 and "Sort" not in plan
+
+
+def test_quantiles_multiply_no_rows(spark, sf001):
+    # The one Generate turns the finished row of summaries into 561 rows.
+    plan = _plan(wr.feature_quantiles_approx(spark, sf001))
+    assert plan.index("Generate") < plan.index("ObjectHashAggregate") and plan.count("Generate") == 1
+
+
+def test_line_checks_shuffle_no_texts(spark, sf001):
+    for query in (lr.validate_landing_lines, lr.reject_summary_by_file):
+        plan = query(spark, sf001)._jdf.queryExecution()
+        exchanged = re.findall(r"Exchange.*\n\s*\+- (.*)", plan.executedPlan().toString())
+        assert exchanged and not any(re.search(r"\bline#", child) for child in exchanged)
+
+
+def test_binned_roc_groups_by_range_only(spark, sf001):
+    df = rr.roc_auc_binned_approx(spark, sf001)
+    assert not re.search(r"keys=\[[^\]]*_score", _plan(df))
