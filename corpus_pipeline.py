@@ -21,8 +21,10 @@ from kinetiq.sources.tables import read_table
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents with a toxicity score below 0.5, by a model trained on the labelled ones."""
-    scored = toxicity(docs, fit_toxicity(docs, read_table(spark, sf_dir, "labels")), keep=tuple(docs.columns))
-    return scored.where("score < 0.5").drop("score")
+    model = fit_toxicity(docs, read_table(spark, sf_dir, "labels"))
+    places = [f"column{i}" for i in range(len(docs.columns))]  # so that a column "score" of the documents stays apart
+    scored = toxicity(docs.toDF(*places), model, keep=tuple(places), text=places[docs.columns.index("text")])
+    return scored.where("score < 0.5").drop("score").toDF(*docs.columns)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

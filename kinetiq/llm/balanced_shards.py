@@ -57,7 +57,9 @@ def balanced_shards(documents: DataFrame, link: str, shards: int, rounds: int =
     Rows with equal values in ``link`` (a long) are linked; a null links with
     nothing. Links with more rows than a shard may hold are spread over several.
     Shards' row counts are at most one apart. Repeated rows are dealt like others.
+    Columns that are named ``shard`` or ``slot`` already are replaced.
     """
+    kept = [c for c in documents.columns if c not in ("shard", "slot")]
     rows = documents.withColumn("_row", F.monotonically_increasing_id()).withColumn("_link", F.col(link))
     rows = stored(rows, "shard-input")
     total = rows.count()
@@ -89,4 +91,4 @@ def balanced_shards(documents: DataFrame, link: str, shards: int, rounds: int =
         takes = (at >= of(1)) & (surplus >= before)
         shard = F.when(takes, F.lit(s)).otherwise(shard)
         slot = F.when(takes, surplus - before + n).otherwise(slot)
-    return placed.select(*documents.columns, shard.cast("int").alias("shard"), slot.cast("long").alias("slot"))
+    return placed.select(*kept, shard.cast("int").alias("shard"), slot.cast("long").alias("slot"))

@@ -168,11 +168,12 @@ def temperature(scores: np.ndarray, y: np.ndarray) -> float:
 
 
 def scored_texts(documents: DataFrame, text: str, keep: list[str], score: Callable[[], Callable[[list], tuple]], schema: str) -> DataFrame:
-    """The columns ``keep`` and those of ``schema`` for every text.
+    """The columns ``keep`` and those of ``schema`` for every text; of two with the same name, that of ``schema``.
 
     ``score()`` is called once a task and returns a function from texts to columns.
     """
     names = [column.split()[0] for column in schema.split(", ")]
+    keep = [c for c in keep if c not in names]
     if text in keep:
         texts = documents.select(*keep)
     else:

@@ -51,7 +51,7 @@ def check_shards(rows, got, shards):
 def test_shards_are_even_and_keep_links(table):
     links = [k for k in range(60) for _ in range(1 + k % 7)] + list(range(100, 400)) + [None] * 5
     rows = [(i, k, 0) for i, k in enumerate(links)]
-    got = balanced_shards(table(rows, "doc_id long, link long, shard int").drop("shard"), "link", 6).collect()
+    got = balanced_shards(table(rows, "doc_id long, link long, shard int"), "link", 6).collect()
     check_shards(rows, got, 6)
     where = defaultdict(set)
     for r in got:

@@ -59,3 +59,16 @@ def test_empty_tables(spark, table, tmp_path):
     table([], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     table([], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+def test_columns_with_clashing_names_stay(spark, folder):
+    path, _ = folder
+    extra = {"score": 1, "row_key": 2, "seed": 3, "n_words": 4, "component_id": 5, "start": 6, "item_id": 7, "batch": 8, "y": 9, "count": 10}
+    docs = spark.read.parquet(f"{path}/documents.parquet").where("doc_id >= 90")
+    for name, value in extra.items():
+        docs = docs.selectExpr("*", f"{value} as `{name}`")
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        left = stage(spark, docs, path)
+        assert left.columns == docs.columns
+        assert {tuple(r) for r in left.select(*extra).collect()} == {tuple(extra.values())}
+    assert corpus_pipeline.STAGES[-1][1](spark, docs, path).count() == docs.count()

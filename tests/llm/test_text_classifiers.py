@@ -47,6 +47,8 @@ def test_toxicity_of_unseen_texts(table):
     got = {r.doc_id: r.score for r in toxicity(documents, fit_toxicity(documents, marks)).collect()}
     assert np.mean([(got[i] >= 0.5) == y for i, _, y in rows[400:]]) > 0.97
     assert got[900] == got[901] < 0.5 <= got[None]
+    clashing = toxicity(documents.selectExpr("*", "9 as score"), fit_toxicity(documents, marks), keep=("doc_id", "score"))
+    assert {r.doc_id: r.score for r in clashing.collect()} == got
     unmarked = fit_toxicity(documents, marks.limit(0))
     assert {r.score for r in toxicity(documents, unmarked).collect()} == {0.0}
 
