@@ -34,7 +34,7 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
     """
     found = stored(ngram_join(docs, size=5, threshold=0.8), "near-duplicates")
     full = found.where("n_shingles > 0")
-    kept = full.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")).alias("one"))
+    kept = full.groupBy("component_set").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")).alias("one"))
     extra = full.select("row_key").distinct().join(kept.select("one.row_key"), "row_key", "left_anti")
     keyed = docs.withColumn("_key", row_key("doc_id", "text"))
     once = full.groupBy("row_key").count().where("count > 1").select(F.col("row_key").alias("_key"))

@@ -192,12 +192,13 @@ def ngram_join(
     threshold: float = 0.8,
     word_bytes: np.ndarray = ALPHANUMERIC,
 ) -> DataFrame:
-    """Per row of ``documents``: ``doc_id``, ``keep``, ``row_key``, ``n_shingles``, ``set_id``, ``component_id``.
+    """Per row of ``documents``: ``doc_id``, ``keep``, ``row_key``, ``n_shingles``, ``set_id``, ``component_id``, ``component_set``.
 
     Texts are compared as sets of ``size``-word n-grams with A-Z lower-cased and
     link when intersection / union >= ``threshold``, computed in whole numbers.
     ``component_id`` is the smallest id that can be reached over links,
-    itself included.
+    itself included. Where ids repeat or are null it does not tell components apart;
+    ``component_set``, the ``set_id`` of one member, does.
 
     A text with fewer words has one n-gram; null texts and texts without words
     have none and link with nothing. Rows that repeat are linked with each
@@ -255,7 +256,7 @@ def ngram_join(
     found = classes.select("set_id", "least_id").join(roots.withColumnRenamed("node", "set_id"), "set_id", "left")
     found = found.withColumn("root", F.coalesce("root", "set_id"))
     least = found.groupBy("root").agg(F.min("least_id").alias("component_id"))
-    components = found.join(least, "root").select("set_id", "component_id")
+    components = found.join(least, "root").select("set_id", "component_id", F.col("root").alias("component_set"))
     return (
         described.drop("bands")
         .withColumn("_set", F.when(F.col("n_shingles") > 0, F.col("set_id")))

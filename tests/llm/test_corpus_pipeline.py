@@ -54,6 +54,14 @@ def test_planted_cases(spark, folder):
     assert corpus_pipeline.run(spark, path).count() == len(ids["packing"])
 
 
+def test_documents_without_an_id_of_their_own_stay(spark, table):
+    rng = random.Random(3)
+    rows = [(i, prose(rng, 60), "en", "made up", 0) for i in (None, None, None, 5, 5, 6)]
+    rows.append((None, rows[0][1] + " extra", "en", "made up", 0))
+    left = corpus_pipeline.keep_one_of_near_duplicates(spark, table(rows, SCHEMA), "").collect()
+    assert len(left) == 6 and {r.text for r in left} > {t for _, t, *_ in rows[1:6]}
+
+
 def test_empty_tables(spark, table, tmp_path):
     table([], SCHEMA).write.parquet(f"{tmp_path}/documents.parquet")
     table([], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
