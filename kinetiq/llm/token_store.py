@@ -16,7 +16,7 @@ import uuid
 from array import array
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from unicodedata import is_normalized
+from unicodedata import category, is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -87,9 +87,14 @@ class WordCache:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task per core
         self.known = WordIds(path)
         self.dtype = np.dtype("<u2" if self.known.code == "H" else "<u4")
+        self.control = {t.content.lower() for t in self.known.tokenizer.get_added_tokens_decoder().values()} | {"<|"}
         probes = [("The cat\n\t sat", "the", "cat", "sat"), ("Ab, éß9. x", "ab", ",", "éß", "9", ".", "x"), ("it's  a-b", "it's", "a-b")]
         self.by_word = all(self.known.encode(whole) == b"".join(map(self.known.__getitem__, parts)) for whole, *parts in probes)
 
+    def _as_written(self, text: str, low: str) -> bool:
+        """Whether lower-casing first may change the ids: it can complete a control token, or a letter that a mark joins."""
+        return any(t in low for t in self.control) or (not text.isascii() and any(category(c)[0] == "M" for c in set(text)))
+
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text as bytes; null is empty."""
         if not self.by_word:
@@ -101,6 +106,9 @@ class WordCache:
         for text in texts:
             text = text or ""
             low = text.lower()
+            if self._as_written(text, low):
+                out.append(self.known.encode(text))
+                continue
             # Texts with characters that change with their place in a word, or into several, are left as they are.
             simple = len(low) == len(text) and "Σ" not in text
             text = (low if simple else text).replace("\n", " ").replace("\t", " ").replace("\r", " ")

@@ -30,7 +30,9 @@ def test_cached_words_give_the_tokenizers_ids(name):
     cache = WordCache(path)
     assert cache.by_word == name.startswith("word")
     rng = random.Random(1)
-    texts = TEXTS + ["".join(rng.choice("aB9é.,'s \n-İ́") for _ in range(60)) for _ in range(400)]
+    marks = [f"a {c}{m} b" for c in "JHTWYjhtwyAÉ" for m in "\u030c\u0331\u0308\u030a\u0301"]
+    marks += ["<|EndOfText|>", "a <|ENDOFTEXT|> B", "<|StartOfText|>x"]  # made up for the test
+    texts = TEXTS + marks + ["".join(rng.choice("aB9é.,'s \n-İ́") for _ in range(60)) for _ in range(400)]
     for text, ids in zip(texts, cache.encode(texts), strict=True):
         assert np.frombuffer(ids, cache.dtype).tolist() == encode(text), text
 
