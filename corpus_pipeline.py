@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kinetiq.llm.benchmark_overlap import benchmark_overlap
+from kinetiq.llm.benchmark_overlap import WINDOW, benchmark_overlap
 from kinetiq.llm.length_buckets import length_buckets
 from kinetiq.llm.ngram_join import ngram_join
 from kinetiq.llm.queries import word_tokens
@@ -49,10 +49,11 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that share no run of ten words with a benchmark item."""
+    """Documents that share no run of ten words with a benchmark item; shorter items drop nothing."""
     keyed = docs.withColumn("_key", row_key("doc_id", "text"))
     found = benchmark_overlap(keyed, read_table(spark, sf_dir, "benchmark"), keep=("_key",))
-    hit = stored(found.where("n_hit > 0").select("_key").distinct(), "contaminated")
+    long = F.exists("spans", lambda s: s.end - s.start >= WINDOW)
+    hit = stored(found.where(long).select("_key").distinct(), "contaminated")
     return rows_without_keys(keyed, hit, "_key").drop("_key")
 
 

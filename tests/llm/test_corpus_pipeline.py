@@ -62,6 +62,14 @@ def test_documents_without_an_id_of_their_own_stay(spark, table):
     assert len(left) == 6 and {r.text for r in left} > {t for _, t, *_ in rows[1:6]}
 
 
+def test_short_benchmark_items_drop_no_document(spark, table, tmp_path):
+    rng = random.Random(5)
+    item = prose(rng, 12)
+    table([(1, "yes"), (2, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    rows = [(1, f"{prose(rng, 30)} yes {prose(rng, 30)}", "en", "made up", 0), (2, f"yes {item}", "en", "made up", 0)]
+    assert [r.doc_id for r in corpus_pipeline.drop_contaminated(spark, table(rows, SCHEMA), str(tmp_path)).collect()] == [1]
+
+
 def test_empty_tables(spark, table, tmp_path):
     table([], SCHEMA).write.parquet(f"{tmp_path}/documents.parquet")
     table([], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
