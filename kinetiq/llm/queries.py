@@ -16,11 +16,13 @@ from kinetiq.llm.benchmark_overlap import benchmark_overlap
 from kinetiq.llm.language_id import fit_languages, language
 from kinetiq.llm.length_buckets import length_buckets
 from kinetiq.llm.ngram_join import ngram_join
+from kinetiq.llm.ranked_search import ranked_search
 from kinetiq.llm.repeated_passages import repeated_passages
 from kinetiq.llm.tables import row_key, stored
 from kinetiq.llm.token_store import write_token_store
 from kinetiq.llm.toxicity import fit_toxicity, toxicity
 from kinetiq.llm.vector_dedup import vector_duplicates
+from kinetiq.llm.vector_search import vector_search
 from kinetiq.llm.words import NON_SPACE
 from kinetiq.sources.tables import read_table
 
@@ -118,3 +120,13 @@ def document_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per embedding how many others it links with at a cosine of 0.9, and its component."""
     return vector_duplicates(read_table(spark, data_dir, "embeddings"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every embedding whose id is divisible by 50, the 5 others with the largest inner products."""
+    return vector_search(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0, k=5)
+
+
+def documents_for_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every benchmark item, the 50 documents that match its words best."""
+    return ranked_search(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"), k=50)
