@@ -19,6 +19,7 @@ from kinetiq.llm.ngram_join import ngram_join
 from kinetiq.llm.ranked_search import ranked_search
 from kinetiq.llm.repeated_passages import repeated_passages
 from kinetiq.llm.tables import row_key, stored
+from kinetiq.llm.token_alignment import link_counts, token_alignment, usual_links
 from kinetiq.llm.token_store import write_token_store
 from kinetiq.llm.toxicity import fit_toxicity, toxicity
 from kinetiq.llm.vector_dedup import vector_duplicates
@@ -130,3 +131,18 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def documents_for_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every benchmark item, the 50 documents that match its words best."""
     return ranked_search(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"), k=50)
+
+
+def aligned_document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document how the tokens of two tokenizers align, and how usual its links are in the corpus.
+
+    ``groups_sha256`` is the digest of the written groups, so that runs can be
+    compared without listing them. The tokenizers are ``byte_bpe_50k.json`` and
+    ``piece_bpe_32k.model`` in the folder that the environment variable TOKENIZER_DIR names.
+    """
+    files = (os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    aligned = token_alignment(read_table(spark, data_dir, "documents"), *files)
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    aligned = stored(aligned.withColumn("groups_sha256", digest).drop("groups"), "aligned-documents")
+    found = usual_links(aligned, link_counts(aligned))
+    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
