@@ -18,7 +18,7 @@ from kinetiq.llm.length_buckets import length_buckets
 from kinetiq.llm.ngram_join import ngram_join
 from kinetiq.llm.ranked_search import ranked_search
 from kinetiq.llm.repeated_passages import repeated_passages
-from kinetiq.llm.tables import row_key, stored
+from kinetiq.llm.tables import row_key, settled, stored
 from kinetiq.llm.token_alignment import link_counts, token_alignment, usual_links
 from kinetiq.llm.token_store import write_token_store
 from kinetiq.llm.toxicity import fit_toxicity, toxicity
@@ -57,7 +57,7 @@ def repeated_document_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per repeat: its document and word range, and those of the occurrence it was matched with.
     """
     documents = read_table(spark, data_dir, "documents")
-    found = stored(repeated_passages(documents), "passages")
+    found = settled(spark, lambda: repeated_passages(documents), "passages")
     named = documents.select(row_key("doc_id", "text").alias("row_key"), "doc_id").distinct()
     return (
         found.join(named, "row_key")

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,17 +27,49 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     """
     df.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
     path = fresh_dir(df.sparkSession, purpose)
+    if _inner:
+        _inner[-1].append(path)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+#: Paths that ``stored`` wrote within each running call of ``settled``.
+_inner: list[list[str]] = []
+
+
+def _remove(spark: SparkSession, folders: set[str]) -> None:
+    jvm = spark.sparkContext._jvm
+    for folder in folders:
+        path = jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def remove_stored(spark: SparkSession, *tables: DataFrame) -> None:
     """Delete the files of tables that ``stored`` wrote in this run and that nothing reads any more."""
-    jvm = spark.sparkContext._jvm
     for table in tables:
-        for folder in {f.rsplit("/", 1)[0] for f in table.inputFiles()}:
-            path = jvm.org.apache.hadoop.fs.Path(folder)
-            path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+        _remove(spark, {f.rsplit("/", 1)[0] for f in table.inputFiles()})
+
+
+def free_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of finished jobs now: it does so when their owners are collected as garbage."""
+    spark.sparkContext._jvm.System.gc()
+
+
+def settled(spark: SparkSession, make: Callable[[], DataFrame], purpose: str) -> DataFrame:
+    """Store the table that ``make`` returns, then delete all that was stored while making it."""
+    _inner.append([])
+    try:
+        out = make()
+        inner = _inner.pop()
+        _inner.append([])
+        result = stored(out, purpose)
+    finally:
+        written = _inner.pop()
+    if _inner:
+        _inner[-1] += written
+    _remove(spark, set(inner))
+    free_shuffles(spark)
+    return result
 
 
 def row_key(*columns: str) -> Column:
@@ -62,6 +97,27 @@ def _marked(df: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     )
 
 
+def key_flags(keys: DataFrame, key: str, least: int = 1 << 20, most: int = 1 << 28) -> np.ndarray:
+    """A filter of the long column ``key``: a bit for each value's remainder, in bytes.
+
+    It has about 16 bits a key, so that few others pass, but never more than
+    ``most`` (32 MB): beyond 16 million keys more of the others pass.
+    """
+    bits = min(most, max(least, 1 << (16 * keys.count()).bit_length()))
+    at = F.pmod(F.col(key), F.lit(bits))
+    rows = keys.groupBy((at / _SLOT).cast("int").alias("slot")).agg(F.bitmap_construct_agg((at % _SLOT).cast("long")).alias("bits"))
+    flags = np.zeros((bits // _SLOT, _SLOT // 8), dtype=np.uint8)
+    for row in rows.toLocalIterator():
+        flags[row["slot"]] = np.frombuffer(row["bits"], dtype=np.uint8)
+    return flags.ravel()
+
+
+def flagged(flags: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Which 64-bit keys may be among those of ``key_flags``."""
+    at = keys & np.uint64(8 * len(flags) - 1)
+    return (flags[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8)) & np.uint8(1) != 0
+
+
 def rows_with_keys(df: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     """Rows of ``df`` joined with ``keys`` on the long column ``key``; other rows are not shuffled."""
     near = _marked(df, keys.select(key), key).where("_maybe").drop("_maybe")

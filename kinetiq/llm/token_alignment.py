@@ -33,7 +33,7 @@ LARGE_GROUP = 1 << 10
 #: Different links up to this number (64 MB) are sent to all executors; more are joined by a shuffle.
 BROADCAST_LINKS = 1 << 21
 
-_LINKS = "array<struct<a:int,b:int,n:int>>"
+_LINKS = "array<struct<a:int,b:int,n:long>>"
 
 
 class ByteLevel:
@@ -174,7 +174,7 @@ def _align(first: str, second: str, keep: list[str]) -> Callable:
             doc = a.doc[np.cumsum(size_a) - 1]
             keys, counts = linked(a, b, size_a, size_b, width)
             pair = keys % (width[0] * width[1])
-            columns = [pa.array(pair // width[1], pa.int32()), pa.array(pair % width[1], pa.int32()), pa.array(counts, pa.int32())]
+            columns = [pa.array(pair // width[1], pa.int32()), pa.array(pair % width[1], pa.int32()), pa.array(counts)]
 
             def spread(values: np.ndarray, at: list[int] = at, n: int = len(texts)) -> np.ndarray:
                 out = np.zeros(n, dtype=np.int64)
