@@ -6,6 +6,8 @@ written before the next begins, so a lost executor never undoes a stage.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from kinetiq.llm.length_buckets import length_buckets
 from kinetiq.llm.ngram_join import ngram_join
 from kinetiq.llm.queries import word_tokens
 from kinetiq.llm.repeated_passages import without_repeated_passages
-from kinetiq.llm.tables import row_key, rows_with_keys, rows_without_keys, stored
+from kinetiq.llm.tables import row_key, rows_with_keys, rows_without_keys, settled, stored
 from kinetiq.llm.toxicity import fit_toxicity, toxicity
 from kinetiq.sources.tables import read_table
 
@@ -75,5 +77,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents of ``sf_dir``."""
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), f"corpus-{name}")
+        docs = settled(spark, partial(stage, spark, docs, sf_dir), f"corpus-{name}")
     return docs
