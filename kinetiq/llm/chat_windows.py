@@ -43,7 +43,7 @@ def chat_windows(
     forms a window with its context. Where the system turn leaves less than a
     quarter of the budget for new turns, they get that quarter. Null texts and roles count as empty.
     """
-    words = F.size(F.split(F.trim("text"), r"\s+"))
+    words = F.regexp_count("text", F.lit(r"\S+"))
     turns = conversations.select("conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
     turns = turns.withColumn("size", F.greatest(words if tokens is None else tokens, F.lit(1)).cast("long"))
     turns = turns.withColumn("conv", F.xxhash64("conv_id", F.col("conv_id").isNull()))

@@ -88,7 +88,7 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def word_tokens() -> Column:
     """Tokens of ``text`` for packing: its white-space words and an end token."""
-    return F.when(F.trim("text") == "", F.lit(0)).otherwise(F.size(F.split(F.trim("text"), r"\s+"))) + 1
+    return F.coalesce(F.regexp_count("text", F.lit(r"\S+")), F.lit(0)) + 1
 
 
 def document_length_buckets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import itertools
 import random
+import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
-from kinetiq.llm.balanced_shards import balanced_shards
+from kinetiq.llm.balanced_shards import balanced_shards, quotas
 from kinetiq.llm.length_buckets import best_boundaries, length_buckets
+from kinetiq.llm.queries import word_tokens
 
 
 def test_boundaries_are_optimal():
@@ -66,3 +69,45 @@ def test_a_link_with_most_rows_is_spread(table):
     assert balanced_shards(table([], "doc_id long, link long"), "link", 5).collect() == []
     few = [(1, 7), (2, 7)]
     check_shards(few, balanced_shards(table(few, "doc_id long, link long"), "link", 5).collect(), 5)
+
+
+def test_pairs_stay_together_when_every_row_has_a_partner(table):
+    rows = [(i, i // 2) for i in range(4000)]
+    got = balanced_shards(table(rows, "doc_id long, link long"), "link", 24).collect()
+    check_shards(rows, got, 24)
+    where = defaultdict(set)
+    for r in got:
+        where[r.link].add(r.shard)
+    assert sum(len(w) > 1 for w in where.values()) <= 100  # of 2,000
+
+
+@pytest.mark.parametrize(
+    "edges",
+    [
+        [*itertools.combinations(range(6), 2), *itertools.combinations(range(6, 12), 2), (0, 6)],
+        [(i, i + 1) for i in range(0, 12, 2)],
+        [*itertools.combinations(range(4), 2), *itertools.combinations(range(4, 8), 2), (3, 4), (8, 0), (9, 1), (10, 5), (11, 6)],
+    ],
+)
+def test_edges_are_cut_little_more_than_in_the_best_split(table, edges):
+    rows = [(i, i) for i in range(12)]
+    odd = [(a, b) for a, b in edges] + [(b, a) for a, b in edges[:2]] + [(3, 3), (None, 1), (5, 99)]
+    got = balanced_shards(table(rows, "doc_id long, link long"), "link", 2, rounds=12, edges=table(odd, "a long, b long")).collect()
+    check_shards(rows, got, 2)
+    cut = lambda half: sum((a in half) != (b in half) for a, b in edges)
+    best = min(cut(set(half)) for half in itertools.combinations(range(12), 6))
+    assert cut({r.doc_id for r in got if r.shard == 0}) <= best + 2
+
+
+def test_quotas_keep_counts_even():
+    wanted = np.array([[0, 5, 0], [2, 0, 4], [3, 0, 0]])
+    for free in ([0, 0, 0], [0, 1, 0], [9, 9, 9]):
+        moves = quotas(wanted, np.array(free))
+        assert (moves <= wanted).all() and (moves.sum(0) - moves.sum(1) <= free).all()
+        assert moves.sum() >= 4 + 9 and (free[0] < 9 or (moves == wanted).all())
+
+
+def test_tokens_are_white_space_words_and_an_end(table):
+    texts = ["\na b\n", "\t\ta  b\r\n c ", "", "  ", "a", " \x0b\x0ca\x0b", None, "é\u00a0b c"]
+    rows = table([(t,) for t in texts], "text string").select("text", word_tokens().alias("n")).collect()
+    assert {r.text: r.n for r in rows} == {t: len(re.findall(r"[^ \t\n\r\x0b\x0c]+", t or "")) + 1 for t in texts}
