@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 
 from kinetiq.operators.ranking import ordered_index
 
+#: Labels that are sent to every executor; names may be long notes, so this stays in the tens of megabytes.
+BROADCAST_LABELS = 10_000
+
 
 def activity_counts(windows: DataFrame, key: str = "activity", valid_col: str = "valid") -> DataFrame:
     """Per stored activity value (null is a group): all rows and usable rows."""
@@ -57,8 +60,15 @@ def decoder(labels: list[str], input_col: str = "prediction", output_col: str =
 
 
 def join_labels(rows: DataFrame, index: DataFrame, key: str = "activity") -> DataFrame:
-    """Attach ``label`` from a :func:`label_index` frame, however many labels there are."""
-    return rows.join(index.select(key, "label"), key)
+    """Attach ``label`` from a :func:`label_index` frame, however many labels there are.
+
+    Spark's size estimate of an index grows with the table it was counted from,
+    so up to ``BROADCAST_LABELS`` labels are broadcast by count, and wide rows stay in place.
+    """
+    index = index.select(key, "label")
+    if index.limit(BROADCAST_LABELS + 1).count() <= BROADCAST_LABELS:
+        index = F.broadcast(index)
+    return rows.join(index, key)
 
 
 def index_labels(valid_windows: DataFrame, labels: list[str], key: str = "activity") -> DataFrame:

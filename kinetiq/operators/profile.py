@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kinetiq.functions.feature_names import feature_names
+from kinetiq.functions.windows import quoted
 from kinetiq.operators.labels import join_labels
 
 INFINITIES = (float("inf"), float("-inf"))
@@ -127,13 +128,16 @@ def quartiles(frame: DataFrame, accuracy: int = 1_000) -> DataFrame:
 
     ``frame`` has the features as columns. Each column keeps its own small
     summary in one aggregate without groups, so no row is multiplied or sorted.
+    Written as SQL text, which takes Spark far less time to read than thousands
+    of Column calls.
     """
-    finite = [F.when(_finite(F.col(name)), F.col(name)) for name in feature_names()]
-    summaries = [
-        F.struct(F.lit(i).alias("position"), F.count(x).alias("n"), F.percentile_approx(x, [0.25, 0.5, 0.75], accuracy).alias("_q"))
-        for i, x in enumerate(finite, 1)
-    ]
-    q = frame.agg(F.array(*summaries).alias("columns")).select(F.inline("columns"))
+    names = feature_names()
+    finite = frame.selectExpr(*[f"if(abs({quoted(n)}) < double('Infinity'), {quoted(n)}, null) AS x{i}" for i, n in enumerate(names, 1)])
+    summaries = ", ".join(
+        f"struct({i} AS position, count(x{i}) AS n, percentile_approx(x{i}, array(0.25D, 0.5D, 0.75D), {int(accuracy)}) AS _q)"
+        for i in range(1, len(names) + 1)
+    )
+    q = finite.selectExpr(f"array({summaries}) AS columns").selectExpr("inline(columns)")
     return q.select(
         "position",
         feature_name_at(F.col("position")).alias("name"),

@@ -446,6 +446,12 @@ def train_forest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def predict_forest_rows(windows: DataFrame, model: PipelineModel) -> DataFrame:
+    """Usable windows with all their columns, the forest's class index and the class name."""
+    M.require_kind(model, M.FOREST)
+    return M.score(model, usable(windows, SCORE_KEY), [SCORE_KEY, *feature_names()])
+
+
 def predict_forest(windows: DataFrame, model: PipelineModel) -> DataFrame:
     """Classify usable windows with a saved forest: key, class index and class name."""
     M.require_kind(model, M.FOREST)

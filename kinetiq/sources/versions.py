@@ -10,6 +10,7 @@ from __future__ import annotations
 import time
 import uuid
 from collections.abc import Callable
+from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
@@ -32,3 +33,11 @@ def current_version(spark: SparkSession, path: str) -> str | None:
         return None
     versions = spark.read.schema("name string, written_at bigint").parquet(f"{path}/versions")
     return f"{path}/{versions.agg(F.max_by('name', 'written_at')).first()[0]}"
+
+
+def written_at(spark: SparkSession, path: str) -> datetime | None:
+    """When the latest complete version under ``path`` was written (UTC), if there is one."""
+    if not path_exists(spark, f"{path}/versions/_SUCCESS"):
+        return None
+    versions = spark.read.schema("name string, written_at bigint").parquet(f"{path}/versions")
+    return datetime.fromtimestamp(versions.agg(F.max("written_at")).first()[0] / 1e9, UTC)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
+
 from collections import Counter
 
 import pytest
@@ -71,7 +73,7 @@ def test_logged_run_joins_the_earlier_ones(spark, sf001, scratch):
     job = T.train_mlp_job(spark, sf001).first()
     holdout = wr.prepared_split(spark, sf001)[0].where("side = 'holdout'")
     scores, runs = (read_table(spark, sf001, t) for t in ("holdout_scores", "model_runs"))
-    log = R.log_run(T.saved_mlp(spark, sf001), holdout, scores, runs, f"{scratch}/log")
+    log = R.log_run(T.saved_mlp(spark, sf001), holdout, scores, runs, f"{scratch}/log", datetime(2024, 5, 6, 7, tzinfo=UTC))
     before = {r.run_id: r for r in rr.accuracy_by_run(spark, sf001).collect()}
     after = {r.run_id: r for r in rr.accuracy_by_run(spark, log).collect()}
     new = set(after) - set(before)
@@ -80,6 +82,7 @@ def test_logged_run_joins_the_earlier_ones(spark, sf001, scratch):
     assert (run.rows, run.accuracy) == (job.n_holdout, pytest.approx(job.accuracy))
     record = read_table(spark, log, "model_runs").where(F.col("run_id") == run.run_id).first()
     assert record.layers == [561, 50, 40, job.classes] and len(record.class_names) == job.classes
+    assert record.trained_at.astimezone(UTC) == datetime(2024, 5, 6, 7, tzinfo=UTC)
     assert (record.block_size, record.max_iter, record.num_trees) == (128, 1000, None)
     ids = read_table(spark, log, "holdout_scores").select("score_id")
     assert ids.distinct().count() == ids.count() == scores.count() + job.n_holdout

@@ -123,3 +123,23 @@ def test_reports_take_any_number_of_labels(spark, sf001, scratch):
     many.write.parquet(f"{scratch}/train_windows.parquet")
     for report in (wr.index_labels, wr.holdout_split, wr.cv_folds, wr.split_class_balance):
         assert report(spark, scratch).select("label").distinct().count() == 10_001
+
+
+def test_few_labels_leave_wide_rows_in_place(spark, monkeypatch):
+    """Whatever size Spark expects, rows are not shuffled to meet a small label index; a large one still joins."""
+    from kinetiq.operators import labels
+
+    rows = spark.range(200).selectExpr("concat('c', id % 7) AS activity", "array_repeat(id, 50) AS features")
+    index = labels.label_index(rows)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1")
+    try:
+        joined = labels.join_labels(rows, index)
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+        monkeypatch.setattr(labels, "BROADCAST_LABELS", 6)
+        large = labels.join_labels(rows, index)
+        assert "SortMergeJoin" in large._jdf.queryExecution().executedPlan().toString()
+        assert sorted(map(str, large.collect())) == sorted(map(str, joined.collect()))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
