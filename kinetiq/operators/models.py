@@ -255,6 +255,14 @@ def describe_forest(model: PipelineModel) -> ForestDescription:
     return ForestDescription(int(clf.getNumTrees), int(clf.numClasses), per_node, depth, int(clf.totalNumNodes))
 
 
+def stored_nodes(spark: SparkSession, model_path: str, model: PipelineModel) -> DataFrame:
+    """The node table that Spark ML stores with a saved forest: ``tree_id`` and the fields of each node."""
+    clf = classifier_of(model)
+    index = next(i for i, s in enumerate(model.stages) if s is clf)
+    data = spark.read.parquet(f"{model_path}/stages/{index}_{clf.uid}/data")
+    return data.select(F.col("treeID").alias("tree_id"), "nodeData.*")
+
+
 def forest_nodes(spark: SparkSession, model_path: str, model: PipelineModel, names: Sequence[str] | None = None) -> DataFrame:
     """Every node of a saved forest: tree, node id, depth, leaf flag, split feature and threshold, leaf class.
 
@@ -263,9 +271,7 @@ def forest_nodes(spark: SparkSession, model_path: str, model: PipelineModel, nam
     """
     cols = list(feature_names() if names is None else names)
     clf = classifier_of(model)
-    index = next(i for i, s in enumerate(model.stages) if s is clf)
-    data = spark.read.parquet(f"{model_path}/stages/{index}_{clf.uid}/data")
-    nodes = data.select(F.col("treeID").alias("tree_id"), "nodeData.*")
+    nodes = stored_nodes(spark, model_path, model)
     edges = nodes.where(F.col("leftChild") >= 0).select(
         "tree_id", F.col("id").alias("parent"), F.explode(F.array("leftChild", "rightChild")).alias("child")
     )

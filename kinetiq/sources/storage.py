@@ -20,6 +20,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` in full, with its file system, so that it can be stored and read from anywhere."""
+    fs, jpath = _fs_and_path(spark, path)
+    return str(fs.makeQualified(jpath).toString())
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     """True when ``path`` is a folder, as tables of several part files are."""
     fs, jpath = _fs_and_path(spark, path)

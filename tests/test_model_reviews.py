@@ -16,7 +16,7 @@ from kinetiq.plans import training as T
 from kinetiq.plans import window_reports as wr
 from kinetiq.plans.landing_reports import ingest_labelled_files
 from kinetiq.sources.tables import read_table
-from kinetiq.sources.versions import current_version, write_version
+from kinetiq.sources.versions import current_version, link_version, write_version
 
 
 def test_versions_replace_each_other_and_survive_lost_writes(spark, scratch):
@@ -73,12 +73,14 @@ def test_logged_run_joins_the_earlier_ones(spark, sf001, scratch):
     job = T.train_mlp_job(spark, sf001).first()
     holdout = wr.prepared_split(spark, sf001)[0].where("side = 'holdout'")
     scores, runs = (read_table(spark, sf001, t) for t in ("holdout_scores", "model_runs"))
-    log = R.log_run(T.saved_mlp(spark, sf001), holdout, scores, runs, f"{scratch}/log", datetime(2024, 5, 6, 7, tzinfo=UTC))
+    log = f"{scratch}/log"
+    link_version(spark, log, sf001)
+    number = R.log_run(T.saved_mlp(spark, sf001), holdout, log, datetime(2024, 5, 6, 7, tzinfo=UTC))
     before = {r.run_id: r for r in rr.accuracy_by_run(spark, sf001).collect()}
     after = {r.run_id: r for r in rr.accuracy_by_run(spark, log).collect()}
     new = set(after) - set(before)
-    assert len(new) == 1 and all(after[i] == r for i, r in before.items())
-    run = after[new.pop()]
+    assert new == {number} and all(after[i] == r for i, r in before.items())
+    run = after[number]
     assert (run.rows, run.accuracy) == (job.n_holdout, pytest.approx(job.accuracy))
     record = read_table(spark, log, "model_runs").where(F.col("run_id") == run.run_id).first()
     assert record.layers == [561, 50, 40, job.classes] and len(record.class_names) == job.classes
@@ -86,6 +88,10 @@ def test_logged_run_joins_the_earlier_ones(spark, sf001, scratch):
     assert (record.block_size, record.max_iter, record.num_trees) == (128, 1000, None)
     ids = read_table(spark, log, "holdout_scores").select("score_id")
     assert ids.distinct().count() == ids.count() == scores.count() + job.n_holdout
+    # The next run writes its own rows only, and the reports see both.
+    assert R.log_run(T.saved_mlp(spark, sf001), holdout, log, datetime(2024, 5, 7, tzinfo=UTC)) == number + 1
+    assert spark.read.parquet(f"{current_version(spark, log)}/holdout_scores.parquet").count() == job.n_holdout
+    assert {r.run_id for r in rr.accuracy_by_run(spark, log).collect()} == {*after, number + 1}
     for r in R.record_training_run(spark, sf001).collect():
         assert abs(sum(r.probability) - 1) <= 1e-9 and r.prediction == r.raw_scores.index(max(r.raw_scores))
 
