@@ -8,12 +8,12 @@ anew, also when a file arrives weeks late.
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinetiq.operators import models as M
 from kinetiq.operators.deliveries import capture_date
-from kinetiq.operators.windows import expand_features
 from kinetiq.sources import landing
 from kinetiq.sources.versions import complete_versions, write_version
 
@@ -59,7 +59,7 @@ def update_device_days(lines: DataFrame, path: str, model: PipelineModel) -> str
     path are left out. Rejected lines are written with the reason to ``rejected``
     in that folder. All updates of one report need models with the same classes.
     """
-    spark = lines.sparkSession
+    spark, classes = lines.sparkSession, M.labels_of(model)
     before = complete_versions(spark, path)
     named = lines.where(capture_date(F.col("file_name")).isNotNull() & device(F.col("file_name")).isNotNull())
     dates = [r[0] for r in named.select(capture_date(F.col("file_name"))).distinct().collect()]  # as many as there are days in a calendar
@@ -70,14 +70,17 @@ def update_device_days(lines: DataFrame, path: str, model: PipelineModel) -> str
     def write(folder: str) -> None:
         rejected = landing.rejected(checked)
         rejected.write.parquet(f"{folder}/rejected")
-        windows = expand_features(landing.parsed(checked, "_key", "received_at").where("features is not null"))
-        scored = M.score(model, windows, [*landing.LINE_KEYS, "received_at"]).drop("prediction", "probability")
-        outcomes = scored.unionByName(rejected.select(*landing.LINE_KEYS, "received_at", F.lit(None).cast("string").alias("activity")))
+        windows = landing.parsed(checked, "_key", "received_at").where("features is not null")
+        scored = M.classifier_of(model).transform(windows.withColumn(M.VECTOR_COL, array_to_vector("features")))
+        named_class = F.element_at(F.lit(classes), F.col("prediction").cast("int") + 1).alias("activity")
+        outcomes = scored.select(*landing.LINE_KEYS, "received_at", named_class).unionByName(
+            rejected.select(*landing.LINE_KEYS, "received_at", F.lit(None).cast("string").alias("activity"))
+        )
         # In order of date, so that later updates skip the parts of other dates.
         outcomes.select(*day, *outcomes.columns).sortWithinPartitions("capture_date").write.parquet(f"{folder}/outcomes")
         new = _read(spark, [folder], "outcomes", _OUTCOMES)
         touched = seen.unionByName(new).join(new.select(DAY).distinct(), DAY, "left_semi")
-        _days(touched, M.labels_of(model), len(before)).write.parquet(f"{folder}/report")
+        _days(touched, classes, len(before)).write.parquet(f"{folder}/report")
 
     try:
         return write_version(spark, path, write)
