@@ -43,6 +43,9 @@ FOREST_IMPURITY = "gini"
 FOREST_SUBSET = "sqrt"
 FOREST_SEED = 5043
 
+#: Fewer training rows than this in a task take less time than the task itself.
+ROWS_PER_TASK = 2000
+
 MLP = "mlp"
 FOREST = "forest"
 
@@ -129,12 +132,18 @@ def training_input(train: DataFrame, names: Sequence[str] | None = None, extra:
 
     Iterative fits run one distributed job per step; checkpointing to the
     cluster's checkpoint folder first means every task reads the stored rows
-    instead of carrying (and replaying) the whole validation lineage.
+    instead of carrying (and replaying) the whole validation lineage. Larger
+    inputs are dealt evenly, one partition per core at most: a step then takes
+    one round of tasks, and the partial results that it sends to the driver
+    grow with the cluster, not with the data.
     """
     cols = list(feature_names() if names is None else names)
     ensure_checkpoint_dir(train.sparkSession)
     assembled = assemble(train.select("label", *extra, *cols), cols).select("label", *extra, VECTOR_COL)
-    return assembled.checkpoint(eager=True)
+    stored = assembled.checkpoint(eager=True)
+    cores = train.sparkSession.sparkContext.defaultParallelism
+    wanted, found = max(1, min(cores, stored.count() // ROWS_PER_TASK)), stored.rdd.getNumPartitions()
+    return stored if wanted <= found <= cores else stored.repartition(wanted).checkpoint(eager=True)
 
 
 def fit_mlp(train: DataFrame, labels: list[str], names: Sequence[str] | None = None, **settings) -> PipelineModel:
